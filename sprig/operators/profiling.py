@@ -61,24 +61,30 @@ def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> Data
 
 
 def approx_distinct_counts(
-    df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01
+    df: DataFrame, columns: Sequence[str] | None = None, lg_config_k: int = 14
 ) -> DataFrame:
-    """HyperLogLog++ estimate of distinct values per column (NULL and NaN excluded).
-
-    ``rsd`` is the relative standard deviation of the estimate; 0.01 keeps a 5%
-    error bound five standard deviations away at about 16 KB of sketch per column
-    and per task. Sketches merge, so the estimate does not depend on row order,
-    partitioning or repeats, and no row is shuffled.
+    """HyperLogLog estimate of distinct values per column (NULL and NaN excluded).
+
+    Each value is reduced to a 64-bit hash (after -0.0 becomes 0.0) and fed to a
+    DataSketches HLL sketch with 2^``lg_config_k`` buckets: about 0.8% relative
+    standard error at the default, so a 5% error is six deviations away. A sketch
+    is one compact binary buffer per column and per task; sketches merge, so the
+    estimate does not depend on row order, partitioning or repeats, and no row is
+    shuffled.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     names = list(columns) if columns is not None else df.columns
-    fields = [
-        F.struct(
-            F.lit(n).alias("column_name"),
-            F.approx_count_distinct(_present(n, types[n]), rsd).cast("bigint").alias("approx_distinct"),
+    fields = []
+    for n in names:
+        value = _present(n, types[n])
+        hashed = F.when(value.isNotNull(), F.xxhash64(value))
+        sketch = F.hll_sketch_agg(hashed, lg_config_k)
+        fields.append(
+            F.struct(
+                F.lit(n).alias("column_name"),
+                F.hll_sketch_estimate(sketch).cast("bigint").alias("approx_distinct"),
+            )
         )
-        for n in names
-    ]
     return _per_column(df, fields)
 
 
