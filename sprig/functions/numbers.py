@@ -14,15 +14,16 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _EDGE_SPACE = r"^\s+|\s+$"
 
 
-def parse_decimal(token: str | Column, dtype: DataType = FloatType()) -> Column:
+def parse_decimal(token: str | Column, dtype: DataType = FloatType(), trimmed: bool = False) -> Column:
     """Parse one text cell into ``dtype``.
 
-    White space around the cell is ignored. A decimal number becomes that number,
+    White space around the cell is ignored (``trimmed`` says it is already gone).
+    A decimal number becomes that number,
     rounded once to the target type; the exact text ``NaN`` becomes NaN; anything
     else (empty, ``NA``, ``n/a``, ``?``, ``nan``, words) becomes NULL.
     """
     t = F.col(token) if isinstance(token, str) else token
-    bare = F.regexp_replace(t, _EDGE_SPACE, "")
+    bare = t if trimmed else F.regexp_replace(t, _EDGE_SPACE, "")
     return (
         F.when(bare == "NaN", F.lit(float("nan")).cast(dtype))
         .when(bare.rlike(DECIMAL_PATTERN), bare.try_cast(dtype))

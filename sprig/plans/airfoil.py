@@ -41,7 +41,7 @@ from sprig.operators.regression import (
     staged_coefficients,
 )
 from sprig.operators.features import assembler
-from sprig.sources.csv_lines import field_cells, is_blank, is_header, parse_lines, typed_fields
+from sprig.sources.csv_lines import field_cells, is_blank, is_header, parse_lines, trimmed_cells, typed_fields
 from sprig.sources.tables import parquet_sink, read_table
 from sprig.workspace import scratch_path
 
@@ -83,29 +83,44 @@ def validation_report(lines: DataFrame) -> DataFrame:
 
     Header is line 1; blank lines (empty or white space) give no row; every other
     line is a row, which may be short or long (fewer or more than six fields) and
-    carry NULL (missing or unparsable) or NaN cells. Everything is one aggregate
-    per file, so a file holding a large share of all lines is pre-aggregated in
-    every task before the single shuffle.
+    carry NULL (missing or unparsable) or NaN cells. Each line is split once and
+    parsed once; everything is then one aggregate per file, so a file holding a
+    large share of all lines is pre-aggregated in every task before the single
+    shuffle.
     """
     line = F.col("line")
     header = is_header(F.col("line_no"))
-    row = ~header & ~is_blank(line)
-    blank = ~header & is_blank(line)
-    n_fields = F.size(field_cells(line))
-    typed = typed_fields(line, MEASUREMENT_SCHEMA)
-    null_cells = sum((t.isNull().cast("int") for t in typed), F.lit(0))
-    nan_cells = sum((F.coalesce(F.isnan(t), F.lit(False)).cast("int") for t in typed), F.lit(0))
-    return lines.groupBy("file_name").agg(
+    marked = lines.select(
+        "file_name",
+        "uploaded_at",
+        header.alias("_header"),
+        (~header & is_blank(line)).alias("_blank"),
+        (~header & ~is_blank(line)).alias("_row"),
+        F.size(field_cells(line)).alias("_fields"),
+        trimmed_cells(line).alias("_cells"),
+    )
+    typed = marked.select(
+        "file_name", "uploaded_at", "_header", "_blank", "_row", "_fields",
+        *typed_fields(F.col("_cells"), MEASUREMENT_SCHEMA),
+    )
+    null_cells = sum((F.col(c).isNull().cast("int") for c in MEASUREMENTS), F.lit(0))
+    nan_cells = sum((F.coalesce(F.isnan(c), F.lit(False)).cast("int") for c in MEASUREMENTS), F.lit(0))
+    counted = typed.select(
+        "file_name", "uploaded_at", "_header", "_blank", "_row", "_fields",
+        null_cells.alias("_null"), nan_cells.alias("_nan"),
+    )
+    row = F.col("_row")
+    return counted.groupBy("file_name").agg(
         F.max("uploaded_at").alias("uploaded_at"),
-        F.max(header.cast("int")).cast("boolean").alias("has_header"),
+        F.max(F.col("_header").cast("int")).cast("boolean").alias("has_header"),
         F.count(F.lit(1)).cast("bigint").alias("n_lines"),
         F.count_if(row).cast("bigint").alias("n_rows"),
-        F.count_if(blank).cast("bigint").alias("n_blank"),
-        F.count_if(row & (n_fields < 6)).cast("bigint").alias("n_short"),
-        F.count_if(row & (n_fields > 6)).cast("bigint").alias("n_long"),
-        F.coalesce(F.sum(F.when(row, null_cells)), F.lit(0)).cast("bigint").alias("n_null_cells"),
-        F.coalesce(F.sum(F.when(row, nan_cells)), F.lit(0)).cast("bigint").alias("n_nan_cells"),
-        F.count_if(row & (null_cells + nan_cells == 0)).cast("bigint").alias("n_complete"),
+        F.count_if("_blank").cast("bigint").alias("n_blank"),
+        F.count_if(row & (F.col("_fields") < 6)).cast("bigint").alias("n_short"),
+        F.count_if(row & (F.col("_fields") > 6)).cast("bigint").alias("n_long"),
+        F.coalesce(F.sum(F.when(row, F.col("_null"))), F.lit(0)).cast("bigint").alias("n_null_cells"),
+        F.coalesce(F.sum(F.when(row, F.col("_nan"))), F.lit(0)).cast("bigint").alias("n_nan_cells"),
+        F.count_if(row & (F.col("_null") + F.col("_nan") == 0)).cast("bigint").alias("n_complete"),
     )
 
 

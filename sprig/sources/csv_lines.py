@@ -38,11 +38,11 @@ _EDGE_SPACE = r"^\s+|\s+$"
 
 
 def _parse_cell(cell: Column, dtype: DataType) -> Column:
+    """One trimmed cell as a value of ``dtype``; text that is not such a value gives NULL."""
     if isinstance(dtype, (FloatType, DoubleType)):
-        return parse_decimal(cell, dtype)
+        return parse_decimal(cell, dtype, trimmed=True)
     if isinstance(dtype, (IntegerType, LongType)):
-        bare = F.regexp_replace(cell, _EDGE_SPACE, "")
-        return F.when(bare.rlike(_INTEGER), bare.try_cast(dtype)).otherwise(F.lit(None).cast(dtype))
+        return F.when(cell.rlike(_INTEGER), cell.try_cast(dtype)).otherwise(F.lit(None).cast(dtype))
     if isinstance(dtype, StringType):
         return cell
     return cell.try_cast(dtype)
@@ -53,6 +53,22 @@ def field_cells(line: Column, delimiter: str = ",") -> Column:
     return F.split(line, delimiter, -1)
 
 
+def trimmed_cells(line: Column, delimiter: str = ",") -> Column:
+    """The line's cells with surrounding white space removed.
+
+    White space next to a delimiter or at either end of the line is dropped in
+    two regex passes over the whole line, then the line is split once; this is
+    the same as trimming every cell, at a fraction of the cost.
+    """
+    d = _regex_quote(delimiter)
+    tight = F.regexp_replace(F.regexp_replace(line, rf"\s*{d}\s*", delimiter), _EDGE_SPACE, "")
+    return F.split(tight, d, -1)
+
+
+def _regex_quote(text: str) -> str:
+    return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)
+
+
 def is_blank(line: Column) -> Column:
     return line.rlike(_BLANK)
 
@@ -61,9 +77,8 @@ def is_header(line_no: Column) -> Column:
     return line_no == F.lit(1)
 
 
-def typed_fields(line: Column, schema: StructType, delimiter: str = ",") -> list[Column]:
-    """The schema's fields parsed from one line, bound by position."""
-    cells = field_cells(line, delimiter)
+def typed_fields(cells: Column, schema: StructType) -> list[Column]:
+    """The schema's fields bound by position to an array of trimmed cells."""
     return [
         _parse_cell(F.get(cells, i), field.dataType).alias(field.name)
         for i, field in enumerate(schema.fields)
@@ -78,7 +93,12 @@ def parse_lines(
     keep: tuple[str, ...] = ("file_name", "line_no"),
     delimiter: str = ",",
 ) -> DataFrame:
-    """Typed rows from CSV lines: ``keep`` columns first, then the schema's fields."""
+    """Typed rows from CSV lines: ``keep`` columns first, then the schema's fields.
+
+    The cells are split once into an array column and each field reads its cell
+    from it, so the text of a line is scanned a fixed number of times however many
+    fields the schema has.
+    """
     rows = lines.where(~is_header(F.col(line_no_col)) & ~is_blank(F.col(line_col)))
-    typed = typed_fields(F.col(line_col), schema, delimiter)
-    return rows.select(*[F.col(k) for k in keep], *typed)
+    split = rows.select(*[F.col(k) for k in keep], trimmed_cells(F.col(line_col), delimiter).alias("_cells"))
+    return split.select(*[F.col(k) for k in keep], *typed_fields(F.col("_cells"), schema))
