@@ -35,12 +35,12 @@ from sprig.functions.missing import any_missing
 from sprig.operators.cleaning import first_occurrence
 from sprig.operators.evaluation import regression_metrics
 from sprig.operators.regression import (
-    coefficient_table,
     linear,
     scaled_linear_pipeline,
     staged_coefficients,
 )
 from sprig.operators.features import assembler
+from sprig.operators.fitting import fit_cached
 from sprig.sources.csv_lines import field_cells, is_blank, is_header, parse_lines, trimmed_cells, typed_fields
 from sprig.sources.tables import parquet_sink, read_table
 from sprig.workspace import scratch_path
@@ -219,7 +219,7 @@ def keyed_clean_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fit_scaled_model(train: DataFrame) -> PipelineModel:
     """Pack the five features, scale by sample deviation (no centring), least squares."""
-    return scaled_linear_pipeline(FEATURES, LABEL).fit(train)
+    return fit_cached(scaled_linear_pipeline(FEATURES, LABEL), train)
 
 
 def clean_fit_score_job(
@@ -297,7 +297,7 @@ def linear_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least squares over all clean rows; each row with its fitted value."""
     rows = clean_rows(csv_scan(spark, tables_dir))
     data = assembler(FEATURES).transform(rows)
-    model = linear(LABEL).fit(data)
+    model = fit_cached(linear(LABEL), data)
     return model.transform(data).select(*CLEAN_COLUMNS, F.col("prediction").cast("double"))
 
 

@@ -45,6 +45,7 @@ from sprig.functions.missing import any_missing
 from sprig.operators import classification as C
 from sprig.operators.evaluation import classification_metrics as score_predictions
 from sprig.operators.features import assembler, fold_of, imputer, is_train
+from sprig.operators.fitting import fit_cached
 from sprig.operators.ordering import top_k
 from sprig.operators.profiling import (
     approx_distinct_counts,
@@ -146,11 +147,7 @@ def usable_rows(df: DataFrame) -> DataFrame:
 
 def _scored(model_stage, rows: DataFrame) -> DataFrame:
     """Fit assembler + ``model_stage`` on ``rows`` and score the same rows."""
-    data = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = Pipeline(stages=[assembler(FEATURES), model_stage]).fit(data)
-    finally:
-        data.unpersist()
+    model = fit_cached(Pipeline(stages=[assembler(FEATURES), model_stage]), rows)
     p = C.positive_probability()
     return model.transform(rows).select(
         ID, F.col(LABEL).cast("int"), p.alias("probability"), C.predicted_class(p).alias("prediction")
@@ -369,11 +366,7 @@ def fit_scoring_model(df: DataFrame) -> PipelineModel:
     The assembler keeps incomplete rows (NaN in the vector) so a stream can pass
     every application through; callers blank the scores of incomplete rows.
     """
-    rows = usable_rows(df).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fitted = Pipeline(stages=[assembler(FEATURES), C.logistic(LABEL)]).fit(rows)
-    finally:
-        rows.unpersist()
+    fitted = fit_cached(Pipeline(stages=[assembler(FEATURES), C.logistic(LABEL)]), usable_rows(df))
     return PipelineModel(stages=[assembler(FEATURES, handle_invalid="keep"), fitted.stages[-1]])
 
 

@@ -50,6 +50,7 @@ from sprig.operators.features import (
     is_train,
     vector_as_array,
 )
+from sprig.operators.fitting import fit_cached
 from sprig.operators.ordering import sort_with_position
 from sprig.operators.tuning import (
     best_point,
@@ -167,14 +168,6 @@ def labelled(df: DataFrame) -> DataFrame:
     return df.where(F.col(LABEL).isNotNull())
 
 
-def _fit(estimator, df: DataFrame):
-    data = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return estimator.fit(data)
-    finally:
-        data.unpersist()
-
-
 # ---------------------------------------------------------------- single fits
 
 
@@ -184,7 +177,7 @@ def batch_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     imputer_model = imputer(FEATURES).fit(rows)
     vectors = assembler(IMPUTED)
     train = vectors.transform(imputer_model.transform(labelled(rows)))
-    lr_model = _fit(R.linear(LABEL), train)
+    lr_model = fit_cached(R.linear(LABEL), train)
     model = PipelineModel(stages=[imputer_model, vectors, lr_model])
     return model.transform(rows).select("tract_id", LABEL, F.col("prediction").cast("double"))
 
@@ -221,7 +214,7 @@ def elastic_net_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tree_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A depth-5 variance tree fitted and scored on all labelled rows."""
     data = _imputed_labelled_vectors(spark, tables_dir)
-    model = _fit(R.decision_tree(LABEL, max_depth=5, seed=SEED), data)
+    model = fit_cached(R.decision_tree(LABEL, max_depth=5, seed=SEED), data)
     return model.transform(data).select("tract_id", LABEL, F.col("prediction").cast("double"))
 
 

@@ -97,8 +97,12 @@ def parse_lines(
 
     The cells are split once into an array column and each field reads its cell
     from it, so the text of a line is scanned a fixed number of times however many
-    fields the schema has.
+    fields the schema has. The typed fields leave through a one-row generator:
+    the optimizer does not push later filters on them (say, "no field missing")
+    below a generator, so it cannot re-inline the parsing into such a filter,
+    once per reference.
     """
     rows = lines.where(~is_header(F.col(line_no_col)) & ~is_blank(F.col(line_col)))
     split = rows.select(*[F.col(k) for k in keep], trimmed_cells(F.col(line_col), delimiter).alias("_cells"))
-    return split.select(*[F.col(k) for k in keep], *typed_fields(F.col("_cells"), schema))
+    typed = F.struct(*typed_fields(F.col("_cells"), schema))
+    return split.select(*[F.col(k) for k in keep], F.inline(F.array(typed)))
