@@ -32,9 +32,10 @@ from pyspark.sql.types import (
 
 from sprig.functions.numbers import parse_decimal
 
-_BLANK = r"^\s*$"
+# White space as regular expressions' \s: space, tab, line feed, vertical tab,
+# form feed, carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
 _INTEGER = r"^[+-]?[0-9]+$"
-_EDGE_SPACE = r"^\s+|\s+$"
 
 
 def _parse_cell(cell: Column, dtype: DataType) -> Column:
@@ -56,13 +57,12 @@ def field_cells(line: Column, delimiter: str = ",") -> Column:
 def trimmed_cells(line: Column, delimiter: str = ",") -> Column:
     """The line's cells with surrounding white space removed.
 
-    White space next to a delimiter or at either end of the line is dropped in
-    two regex passes over the whole line, then the line is split once; this is
-    the same as trimming every cell, at a fraction of the cost.
+    The line's ends are trimmed with ``btrim`` (a plain character-set trim) and
+    the line is split once at the delimiter together with any white space next
+    to it; this is the same as trimming every cell, at a fraction of the cost.
     """
     d = _regex_quote(delimiter)
-    tight = F.regexp_replace(F.regexp_replace(line, rf"\s*{d}\s*", delimiter), _EDGE_SPACE, "")
-    return F.split(tight, d, -1)
+    return F.split(F.btrim(line, F.lit(WHITE_SPACE)), rf"\s*{d}\s*", -1)
 
 
 def _regex_quote(text: str) -> str:
@@ -70,7 +70,8 @@ def _regex_quote(text: str) -> str:
 
 
 def is_blank(line: Column) -> Column:
-    return line.rlike(_BLANK)
+    """Empty or only white space (a lone carriage return included)."""
+    return F.btrim(line, F.lit(WHITE_SPACE)) == F.lit("")
 
 
 def is_header(line_no: Column) -> Column:
