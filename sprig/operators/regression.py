@@ -10,7 +10,9 @@ minimises is
 
 with population deviations s_j, s_y and an unpenalised intercept, the same for
 every fold or row count. Trees bin each feature into at most ``max_bins``
-candidate thresholds chosen from the data's quantiles.
+candidate thresholds chosen from the data's quantiles. Trees and forests cache
+each row's current node on the executors (``cacheNodeIds``) instead of shipping
+every tree to them on each level, which is what makes deep trees affordable.
 """
 
 from __future__ import annotations
@@ -57,7 +59,7 @@ def decision_tree(label: str, features: str = "features", max_depth: int = 5, se
     """One regression tree with variance impurity; leaves predict their mean label."""
     return DecisionTreeRegressor(
         featuresCol=features, labelCol=label, maxDepth=max_depth, maxBins=max_bins, seed=seed,
-        impurity="variance",
+        impurity="variance", cacheNodeIds=True,
     )
 
 
@@ -67,7 +69,7 @@ def random_forest(
     """Mean of bootstrapped regression trees, each on a random third of the features per split."""
     return RandomForestRegressor(
         featuresCol=features, labelCol=label, numTrees=num_trees, maxDepth=max_depth, seed=seed,
-        featureSubsetStrategy="auto",
+        featureSubsetStrategy="auto", cacheNodeIds=True,
     )
 
 
