@@ -39,13 +39,10 @@ def _mapping_expression(column: str, mapping: dict[int, int]) -> Column:
     return expr.cast("int")
 
 
-def renumber_by_means(
-    df: DataFrame, cluster: str, order_columns: Sequence[str], output: str = "cluster"
-) -> DataFrame:
-    """Renumber ``cluster`` 0..k-1 by ascending mean of ``order_columns`` of its rows.
+def order_by_means(df: DataFrame, cluster: str, order_columns: Sequence[str]) -> list[int]:
+    """Cluster ids sorted by ascending mean of ``order_columns`` over their rows.
 
-    One aggregate (k rows) decides the order; the renumbering is a projection.
-    Ties on every mean fall back to the original id.
+    One aggregate with one row per cluster; ties on every mean fall back to the id.
     """
     means = (
         df.groupBy(cluster)
@@ -53,8 +50,15 @@ def renumber_by_means(
         .collect()
     )
     ranked = sorted(means, key=lambda r: tuple(r[f"_m{i}"] for i in range(len(order_columns))) + (r[cluster],))
-    mapping = {int(r[cluster]): new for new, r in enumerate(ranked)}
-    return df.withColumn(output, _mapping_expression(cluster, mapping))
+    return [int(r[cluster]) for r in ranked]
+
+
+def renumber_by_means(
+    df: DataFrame, cluster: str, order_columns: Sequence[str], output: str = "cluster"
+) -> DataFrame:
+    """Renumber ``cluster`` 0..k-1 by ascending mean of ``order_columns`` of its rows."""
+    order = order_by_means(df, cluster, order_columns)
+    return df.withColumn(output, _mapping_expression(cluster, {old: new for new, old in enumerate(order)}))
 
 
 @dataclass
@@ -82,13 +86,7 @@ def fit_kmeans(
         data = df
     model = kmeans(k, seed, features, max_iter, tol).setPredictionCol("_km_id").fit(data)
     scored = model.transform(data)
-    means = (
-        scored.groupBy("_km_id")
-        .agg(*[F.avg(F.col(c).cast("double")).alias(f"_m{i}") for i, c in enumerate(order_columns)])
-        .collect()
-    )
-    ranked = sorted(means, key=lambda r: tuple(r[f"_m{i}"] for i in range(len(order_columns))) + (r["_km_id"],))
-    order = [int(r["_km_id"]) for r in ranked]
+    order = order_by_means(scored, "_km_id", order_columns)
     mapping = {old: new for new, old in enumerate(order)}
     assigned = scored.withColumn("cluster", _mapping_expression("_km_id", mapping)).drop("_km_id")
     if features == "_km_features":

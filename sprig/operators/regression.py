@@ -28,7 +28,6 @@ from pyspark.ml.regression import (
     RandomForestRegressor,
 )
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from sprig.operators.features import assembler, scaler
@@ -150,8 +149,3 @@ def _active_spark():
     if spark is None:
         raise RuntimeError("no active Spark session")
     return spark
-
-
-def predictions_with(df: DataFrame, model, keep: Sequence[str], prediction: str = "prediction") -> DataFrame:
-    """Score ``df`` with ``model`` and keep ``keep`` plus the prediction as double."""
-    return model.transform(df).select(*keep, F.col(prediction).cast("double").alias("prediction"))
