@@ -221,35 +221,35 @@ def decided_rows(df: DataFrame) -> DataFrame:
     return rows.where(F.col(LABEL).isNotNull()).withColumn("employment_type", employment_type())
 
 
-def prepared_pipeline(model_stage) -> Pipeline:
-    """Impute the numeric features, one-hot the employment type, assemble, then the model.
+def feature_stages() -> list:
+    """Impute the numeric features, one-hot the employment type, assemble.
 
-    Imputation means and category indexes are fitted on the rows the pipeline is
+    Imputation means and category indexes are fitted on the rows the stages are
     fitted on; unseen categories at scoring time get their own slot.
     """
     imputed = [f"{c}_imp" for c in FEATURES]
-    return Pipeline(
-        stages=[
-            imputer(FEATURES),
-            StringIndexer(inputCol="employment_type", outputCol="_emp_index", handleInvalid="keep"),
-            OneHotEncoder(inputCols=["_emp_index"], outputCols=["_emp_onehot"], handleInvalid="keep"),
-            assembler(imputed + ["_emp_onehot"]),
-            model_stage,
-        ]
-    )
+    return [
+        imputer(FEATURES),
+        StringIndexer(inputCol="employment_type", outputCol="_emp_index", handleInvalid="keep"),
+        OneHotEncoder(inputCols=["_emp_index"], outputCols=["_emp_onehot"], handleInvalid="keep"),
+        assembler(imputed + ["_emp_onehot"]),
+    ]
+
+
+def prepared_pipeline(model_stage) -> Pipeline:
+    """The feature stages followed by ``model_stage``."""
+    return Pipeline(stages=[*feature_stages(), model_stage])
 
 
-def _family_estimator(family: str):
-    def make(point: dict[str, Any], n_fit: int = 0) -> Pipeline:
+def _family_model(family: str):
+    def make(point: dict[str, Any], n_fit: int = 0):
         if family == "logistic":
-            stage = C.logistic(LABEL, reg_param=point["regParam"])
-        elif family == "tree":
-            stage = C.decision_tree(LABEL, max_depth=point["maxDepth"], seed=SEED)
-        elif family == "forest":
-            stage = C.random_forest(LABEL, num_trees=point["numTrees"], max_depth=point["maxDepth"], seed=SEED)
-        else:
-            stage = C.boosted_trees(LABEL, max_depth=point["maxDepth"], max_iter=point["maxIter"], seed=SEED)
-        return prepared_pipeline(stage)
+            return C.logistic(LABEL, reg_param=point["regParam"])
+        if family == "tree":
+            return C.decision_tree(LABEL, max_depth=point["maxDepth"], seed=SEED)
+        if family == "forest":
+            return C.random_forest(LABEL, num_trees=point["numTrees"], max_depth=point["maxDepth"], seed=SEED)
+        return C.boosted_trees(LABEL, max_depth=point["maxDepth"], max_iter=point["maxIter"], seed=SEED)
 
     return make
 
@@ -274,7 +274,10 @@ def tune_families(train: DataFrame, grids: dict[str, dict[str, list]], paralleli
     results = {}
     for family, axes in grids.items():
         points = grid(**axes)
-        scores = fold_scores(train, "fold", points, _family_estimator(family), area_under_roc, FOLDS, parallelism)
+        scores = fold_scores(
+            train, "fold", points, _family_model(family), area_under_roc, FOLDS, parallelism,
+            Pipeline(stages=feature_stages()),
+        )
         means = mean_scores(scores, len(points))
         results[family] = (points, means, best_point(means, lower_is_better=False))
     return results
@@ -325,7 +328,7 @@ def tuned_classification_job(
         results = tune_families(train, grids, parallelism)
         best_family = max(results, key=lambda f: results[f][1][results[f][2]])
         for family, (points, means, best) in results.items():
-            model = _family_estimator(family)(points[best], n_train).fit(train)
+            model = prepared_pipeline(_family_model(family)(points[best], n_train)).fit(train)
             if model_path and family == best_family:
                 model.write().overwrite().save(model_path)
             p = C.positive_probability()

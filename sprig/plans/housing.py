@@ -230,25 +230,30 @@ def split_rows(df: DataFrame) -> DataFrame:
     )
 
 
+def feature_pipeline() -> Pipeline:
+    """Mean imputation (fitted on the rows the pipeline is fitted on) and assembly."""
+    return Pipeline(stages=[imputer(FEATURES), assembler(IMPUTED)])
+
+
 def pipeline_for(model) -> Pipeline:
     """Impute (fitted on the rows the pipeline is fitted on), assemble, model."""
     return Pipeline(stages=[imputer(FEATURES), assembler(IMPUTED), model])
 
 
-def linear_estimator(point: dict[str, Any], n_fit: int = 0) -> Pipeline:
-    return pipeline_for(R.linear(LABEL, reg_param=point["regParam"], elastic_net_param=point["elasticNetParam"]))
+def linear_model(point: dict[str, Any], n_fit: int = 0):
+    return R.linear(LABEL, reg_param=point["regParam"], elastic_net_param=point["elasticNetParam"])
 
 
-def tree_estimator(point: dict[str, Any], n_fit: int = 0) -> Pipeline:
-    return pipeline_for(R.decision_tree(LABEL, max_depth=point["maxDepth"], seed=SEED))
+def tree_model(point: dict[str, Any], n_fit: int = 0):
+    return R.decision_tree(LABEL, max_depth=point["maxDepth"], seed=SEED)
 
 
-def forest_estimator(point: dict[str, Any], n_fit: int = 0) -> Pipeline:
-    return pipeline_for(R.random_forest(LABEL, num_trees=point["numTrees"], max_depth=point["maxDepth"], seed=SEED))
+def forest_model(point: dict[str, Any], n_fit: int = 0):
+    return R.random_forest(LABEL, num_trees=point["numTrees"], max_depth=point["maxDepth"], seed=SEED)
 
 
-def boosted_estimator(point: dict[str, Any], n_fit: int = 0) -> Pipeline:
-    return pipeline_for(R.boosted_trees(LABEL, max_depth=point["maxDepth"], max_iter=point["maxIter"], seed=SEED))
+def boosted_model(point: dict[str, Any], n_fit: int = 0):
+    return R.boosted_trees(LABEL, max_depth=point["maxDepth"], max_iter=point["maxIter"], seed=SEED)
 
 
 def rmse_of(model, rows: DataFrame) -> float:
@@ -259,7 +264,7 @@ def _linear_cv(spark: SparkSession, tables_dir: str, parallelism: int = 4):
     rows = split_rows(tracts(spark, tables_dir))
     train = rows.where("_train")
     points = grid(**LINEAR_GRID)
-    scores = fold_scores(train, "fold", points, linear_estimator, rmse_of, FOLDS, parallelism)
+    scores = fold_scores(train, "fold", points, linear_model, rmse_of, FOLDS, parallelism, feature_pipeline())
     return points, scores
 
 
@@ -304,16 +309,22 @@ def grid_search_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _grid_report(spark: SparkSession, tables_dir: str, points, make_estimator, names: Sequence[str]) -> DataFrame:
-    """Each grid point fitted on the training half and scored on the test half."""
+def _grid_report(spark: SparkSession, tables_dir: str, points, make_model, names: Sequence[str]) -> DataFrame:
+    """Each grid point fitted on the training half and scored on the test half.
+
+    The imputer and assembler are fitted once on the training half; every grid
+    point fits its model on the same prepared, persisted rows.
+    """
     rows = split_rows(tracts(spark, tables_dir))
-    train = rows.where("_train").persist(StorageLevel.MEMORY_AND_DISK)
-    test = rows.where(~F.col("_train")).persist(StorageLevel.MEMORY_AND_DISK)
+    raw_train = rows.where("_train")
+    prepared = feature_pipeline().fit(raw_train)
+    train = prepared.transform(raw_train).persist(StorageLevel.MEMORY_AND_DISK)
+    test = prepared.transform(rows.where(~F.col("_train"))).persist(StorageLevel.MEMORY_AND_DISK)
     out = []
     try:
         n_train, n_test = train.count(), test.count()
         for p in points:
-            model = make_estimator(p).fit(train)
+            model = make_model(p).fit(train)
             m = regression_metrics(model.transform(test), LABEL).first()
             out.append((*[int(p[n]) for n in names], n_train, n_test, m["rmse"], m["mae"], m["r2"]))
     finally:
@@ -336,20 +347,20 @@ def _snake(name: str) -> str:
 
 def forest_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test errors of random forests over tree count x depth, fitted on the training half."""
-    return _grid_report(spark, tables_dir, grid(**FOREST_GRID), forest_estimator, ["numTrees", "maxDepth"])
+    return _grid_report(spark, tables_dir, grid(**FOREST_GRID), forest_model, ["numTrees", "maxDepth"])
 
 
 def gbt_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test errors of boosted regression trees over depth x rounds, fitted on the training half."""
-    return _grid_report(spark, tables_dir, grid(**BOOSTED_GRID), boosted_estimator, ["maxDepth", "maxIter"])
+    return _grid_report(spark, tables_dir, grid(**BOOSTED_GRID), boosted_model, ["maxDepth", "maxIter"])
 
 
 # ---------------------------------------------------------------- the regression job
 
 FAMILIES = {
-    "linear": (LINEAR_GRID, linear_estimator),
-    "tree": (TREE_GRID, tree_estimator),
-    "forest": (FOREST_GRID, forest_estimator),
+    "linear": (LINEAR_GRID, linear_model),
+    "tree": (TREE_GRID, tree_model),
+    "forest": (FOREST_GRID, forest_model),
 }
 
 
@@ -379,9 +390,9 @@ def tuned_regression_job(
         for family in families:
             default_grid, make = FAMILIES[family]
             points = grid(**grids.get(family, default_grid))
-            scores = fold_scores(train, "fold", points, make, rmse_of, FOLDS, parallelism)
+            scores = fold_scores(train, "fold", points, make, rmse_of, FOLDS, parallelism, feature_pipeline())
             best = points[best_point(mean_scores(scores, len(points)))]
-            model = make(best, n_train).fit(train)
+            model = pipeline_for(make(best, n_train)).fit(train)
             if family == "linear" and model_path:
                 model.write().overwrite().save(model_path)
             m = regression_metrics(model.transform(test), LABEL).first()
