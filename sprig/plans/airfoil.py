@@ -43,7 +43,7 @@ from sprig.operators.features import assembler
 from sprig.operators.fitting import fit_cached
 from sprig.sources.csv_lines import field_cells, is_blank, is_header, parse_lines, trimmed_cells, typed_fields
 from sprig.sources.tables import parquet_sink, read_table
-from sprig.workspace import scratch_path
+from sprig.workspace import job_session, scratch_path
 
 # The declared layout of a measurement line: six floats, bound by position.
 MEASUREMENT_SCHEMA = StructType(
@@ -331,7 +331,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", required=True, help="folder for the clean Parquet store")
     parser.add_argument("--model", help="folder to save the fitted model (fit only)")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"airfoil-{args.job}").getOrCreate()
+    spark = job_session(f"airfoil-{args.job}")
     if args.job == "clean":
         stored, counts = clean_to_parquet(spark, args.input, args.output)
         counts["rows_stored"] = stored.count()

@@ -56,7 +56,7 @@ from sprig.operators.profiling import (
 )
 from sprig.operators.tuning import best_point, describe, fold_scores, grid, mean_scores
 from sprig.sources.tables import read_table, table_path
-from sprig.workspace import scratch_path
+from sprig.workspace import job_session, scratch_path
 
 # The six numeric applicant features, in model order, and the outcome label.
 FEATURES = ["age", "annual_income", "debt_ratio", "open_credit_lines", "late_payments_2y", "loan_amount"]
@@ -241,15 +241,15 @@ def prepared_pipeline(model_stage) -> Pipeline:
     return Pipeline(stages=[*feature_stages(), model_stage])
 
 
-def _family_model(family: str):
+def _family_model(family: str, seed: int = SEED):
     def make(point: dict[str, Any], n_fit: int = 0):
         if family == "logistic":
             return C.logistic(LABEL, reg_param=point["regParam"])
         if family == "tree":
-            return C.decision_tree(LABEL, max_depth=point["maxDepth"], seed=SEED)
+            return C.decision_tree(LABEL, max_depth=point["maxDepth"], seed=seed)
         if family == "forest":
-            return C.random_forest(LABEL, num_trees=point["numTrees"], max_depth=point["maxDepth"], seed=SEED)
-        return C.boosted_trees(LABEL, max_depth=point["maxDepth"], max_iter=point["maxIter"], seed=SEED)
+            return C.random_forest(LABEL, num_trees=point["numTrees"], max_depth=point["maxDepth"], seed=seed)
+        return C.boosted_trees(LABEL, max_depth=point["maxDepth"], max_iter=point["maxIter"], seed=seed)
 
     return make
 
@@ -269,13 +269,13 @@ def _split(df: DataFrame) -> DataFrame:
     )
 
 
-def tune_families(train: DataFrame, grids: dict[str, dict[str, list]], parallelism: int = 4):
+def tune_families(train: DataFrame, grids: dict[str, dict[str, list]], parallelism: int = 4, seed: int = SEED):
     """Cross-validated AUC of every grid point of every family, and each family's best point."""
     results = {}
     for family, axes in grids.items():
         points = grid(**axes)
         scores = fold_scores(
-            train, "fold", points, _family_model(family), area_under_roc, FOLDS, parallelism,
+            train, "fold", points, _family_model(family, seed), area_under_roc, FOLDS, parallelism,
             Pipeline(stages=feature_stages()),
         )
         means = mean_scores(scores, len(points))
@@ -311,6 +311,7 @@ def tuned_classification_job(
     model_path: str | None = None,
     grids: dict[str, dict[str, list]] | None = None,
     parallelism: int = 4,
+    seed: int = SEED,
 ) -> DataFrame:
     """Tune the four classifier families, refit each best point, compare on held-out rows.
 
@@ -325,10 +326,10 @@ def tuned_classification_job(
     out = []
     try:
         n_train, n_test = train.count(), test.count()
-        results = tune_families(train, grids, parallelism)
+        results = tune_families(train, grids, parallelism, seed)
         best_family = max(results, key=lambda f: results[f][1][results[f][2]])
         for family, (points, means, best) in results.items():
-            model = prepared_pipeline(_family_model(family)(points[best], n_train)).fit(train)
+            model = prepared_pipeline(_family_model(family, seed)(points[best], n_train)).fit(train)
             if model_path and family == best_family:
                 model.write().overwrite().save(model_path)
             p = C.positive_probability()
@@ -385,11 +386,12 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--model", help="folder for the saved model")
     parser.add_argument("--grids", help="JSON of grids per family")
     parser.add_argument("--parallelism", type=int, default=4)
+    parser.add_argument("--seed", type=int, default=SEED, help="seed of tree sampling and bootstraps")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"credit-{args.job}").getOrCreate()
+    spark = job_session(f"credit-{args.job}")
     if args.job == "tune":
         grids = json.loads(args.grids) if args.grids else None
-        for row in tuned_classification_job(spark, args.input, args.model, grids, args.parallelism).collect():
+        for row in tuned_classification_job(spark, args.input, args.model, grids, args.parallelism, args.seed).collect():
             print(json.dumps(row.asDict()))
     else:
         if not args.model:

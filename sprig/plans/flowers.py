@@ -46,6 +46,7 @@ from sprig.operators.evaluation import wcss_by_cluster, wcss_total
 from sprig.operators.features import assembler, scaler, vector_as_array
 from sprig.operators.profiling import column_profile, distinct_counts
 from sprig.sources.tables import read_table
+from sprig.workspace import job_session
 
 # The four measurements, in feature order.
 FEATURES = ["sepal_length_cm", "sepal_width_cm", "petal_length_cm", "petal_width_cm"]
@@ -292,7 +293,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m sprig.plans.flowers", description=__doc__.split("\n")[0])
     parser.add_argument("--input", required=True, help="Parquet table of flower samples")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("flower-clusters").getOrCreate()
+    spark = job_session("flower-clusters")
     for row in cluster_compare_job(spark, args.input).collect():
         print(json.dumps(row.asDict()))
     return 0

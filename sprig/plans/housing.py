@@ -22,6 +22,7 @@ import argparse
 import json
 import sys
 from collections.abc import Sequence
+from functools import partial
 from typing import Any
 
 from pyspark import StorageLevel
@@ -61,7 +62,7 @@ from sprig.operators.tuning import (
 )
 from sprig.sources import tables as store
 from sprig.sources.tables import read_table, table_path
-from sprig.workspace import scratch_path
+from sprig.workspace import job_session, scratch_path
 
 # The 13 features in model order, and the label (median home value, thousands).
 FEATURES = [
@@ -240,20 +241,20 @@ def pipeline_for(model) -> Pipeline:
     return Pipeline(stages=[imputer(FEATURES), assembler(IMPUTED), model])
 
 
-def linear_model(point: dict[str, Any], n_fit: int = 0):
+def linear_model(point: dict[str, Any], n_fit: int = 0, seed: int = SEED):
     return R.linear(LABEL, reg_param=point["regParam"], elastic_net_param=point["elasticNetParam"])
 
 
-def tree_model(point: dict[str, Any], n_fit: int = 0):
-    return R.decision_tree(LABEL, max_depth=point["maxDepth"], seed=SEED)
+def tree_model(point: dict[str, Any], n_fit: int = 0, seed: int = SEED):
+    return R.decision_tree(LABEL, max_depth=point["maxDepth"], seed=seed)
 
 
-def forest_model(point: dict[str, Any], n_fit: int = 0):
-    return R.random_forest(LABEL, num_trees=point["numTrees"], max_depth=point["maxDepth"], seed=SEED)
+def forest_model(point: dict[str, Any], n_fit: int = 0, seed: int = SEED):
+    return R.random_forest(LABEL, num_trees=point["numTrees"], max_depth=point["maxDepth"], seed=seed)
 
 
-def boosted_model(point: dict[str, Any], n_fit: int = 0):
-    return R.boosted_trees(LABEL, max_depth=point["maxDepth"], max_iter=point["maxIter"], seed=SEED)
+def boosted_model(point: dict[str, Any], n_fit: int = 0, seed: int = SEED):
+    return R.boosted_trees(LABEL, max_depth=point["maxDepth"], max_iter=point["maxIter"], seed=seed)
 
 
 def rmse_of(model, rows: DataFrame) -> float:
@@ -371,11 +372,13 @@ def tuned_regression_job(
     grids: dict[str, dict[str, list]] | None = None,
     families: Sequence[str] = ("linear", "tree", "forest"),
     parallelism: int = 4,
+    seed: int = SEED,
 ) -> DataFrame:
     """Tune each family by 3-fold CV on the training half; compare on the test half.
 
     Returns one row per family: best_params, n_train, n_test, n_unlabelled and
     test rmse, mae and r2. Saves the refitted best linear model to ``model_path``.
+    ``seed`` seeds the trees' threshold sampling and the forests' bootstraps.
     """
     grids = grids or {}
     raw = spark.read.parquet(housing_path)
@@ -388,7 +391,8 @@ def tuned_regression_job(
     try:
         n_train, n_test = train.count(), test.count()
         for family in families:
-            default_grid, make = FAMILIES[family]
+            default_grid, make_model = FAMILIES[family]
+            make = partial(make_model, seed=seed)
             points = grid(**grids.get(family, default_grid))
             scores = fold_scores(train, "fold", points, make, rmse_of, FOLDS, parallelism, feature_pipeline())
             best = points[best_point(mean_scores(scores, len(points)))]
@@ -453,11 +457,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="folder for the scores (score only)")
     parser.add_argument("--grids", help="JSON of grids per family, e.g. '{\"tree\": {\"maxDepth\": [3, 5]}}'")
     parser.add_argument("--parallelism", type=int, default=4)
+    parser.add_argument("--seed", type=int, default=SEED, help="seed of tree threshold sampling and forest bootstraps")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"housing-{args.job}").getOrCreate()
+    spark = job_session(f"housing-{args.job}")
     if args.job == "tune":
         grids = json.loads(args.grids) if args.grids else None
-        for row in tuned_regression_job(spark, args.input, args.model, grids, parallelism=args.parallelism).collect():
+        job = tuned_regression_job(spark, args.input, args.model, grids, parallelism=args.parallelism, seed=args.seed)
+        for row in job.collect():
             print(json.dumps(row.asDict()))
     else:
         if not args.output:

@@ -38,6 +38,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from sprig.functions.missing import any_missing, canonical_zero
 from sprig.plans.airfoil import LABEL, MEASUREMENT_SCHEMA, MEASUREMENTS, RAW_LABEL, parse_uploads
+from sprig.workspace import job_session
 
 # Layout of an upload file: one row per line of the uploaded CSV text.
 UPLOAD_LINES_SCHEMA = StructType(
@@ -118,7 +119,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--files-per-batch", type=int)
     parser.add_argument("--continuous", metavar="INTERVAL", help="keep running, one batch per interval")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("airfoil-ingest").getOrCreate()
+    spark = job_session("airfoil-ingest")
     if args.continuous:
         ingest_uploads(
             spark, args.source, args.progress, args.store, args.files_per_batch,

@@ -44,6 +44,7 @@ from pyspark.sql.types import (
 
 from sprig.functions.missing import any_missing
 from sprig.operators.classification import positive_probability, predicted_class
+from sprig.workspace import job_session
 
 # Layout of an application record.
 APPLICATION_SCHEMA = StructType(
@@ -150,7 +151,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--files-per-batch", type=int)
     parser.add_argument("--repeat-horizon", help="bound on the delay between repeated deliveries")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("credit-stream-scoring").getOrCreate()
+    spark = job_session("credit-stream-scoring")
     run_until_caught_up(
         spark,
         source_dir=args.source,

@@ -47,3 +47,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     root = checkpoint_root(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
+
+
+def job_session(app_name: str) -> SparkSession:
+    """The session for a command-line job: the submitted configuration, web UI off."""
+    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
