@@ -42,7 +42,7 @@ from sprig.operators.regression import (
 from sprig.operators.features import assembler
 from sprig.operators.fitting import fit_cached
 from sprig.sources.csv_lines import field_cells, is_blank, is_header, parse_lines, trimmed_cells, typed_fields
-from sprig.sources.tables import parquet_sink, read_table
+from sprig.sources.tables import parquet_sink, read_table, table_path
 from sprig.workspace import job_session, scratch_path
 
 # The declared layout of a measurement line: six floats, bound by position.
@@ -179,17 +179,23 @@ def clean_rows(parsed: DataFrame, with_key: bool = False) -> DataFrame:
     return complete.select(*MEASUREMENTS).dropDuplicates().withColumnRenamed(RAW_LABEL, LABEL)
 
 
-def clean_to_parquet(spark: SparkSession, lines_path: str, output_path: str) -> tuple[DataFrame, dict]:
+def clean_to_parquet(
+    spark: SparkSession, lines_path: str, output_path: str, with_key: bool = False
+) -> tuple[DataFrame, dict]:
     """Clean the uploads at ``lines_path`` into Snappy Parquet at ``output_path``.
 
-    Returns the stored table read back and the cleaning counts. The per-row
-    aggregate is persisted so the counts and the stored rows share one shuffle.
+    Rows are made distinct, then incomplete ones are dropped and the label is
+    renamed. Returns the stored table read back and the cleaning counts
+    (rows_raw, rows_distinct, rows_complete). The per-row aggregate is persisted
+    so the counts and the stored rows share one shuffle. With ``with_key`` each
+    stored row keeps the file name and line number of its first copy.
     """
     parsed = parse_uploads(spark.read.parquet(lines_path))
     distinct_rows = distinct_measurements(parsed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = audit_counts(distinct_rows).first().asDict()
-        clean = distinct_rows.where("complete").select(*MEASUREMENTS).withColumnRenamed(RAW_LABEL, LABEL)
+        columns = [*MEASUREMENTS, *KEY] if with_key else MEASUREMENTS
+        clean = distinct_rows.where("complete").select(*columns).withColumnRenamed(RAW_LABEL, LABEL)
         stored = parquet_sink(clean, output_path)
     finally:
         distinct_rows.unpersist()
@@ -198,8 +204,6 @@ def clean_to_parquet(spark: SparkSession, lines_path: str, output_path: str) ->
 
 def csv_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the uploads and return the stored Parquet table read back."""
-    from sprig.sources.tables import table_path
-
     stored, _ = clean_to_parquet(spark, table_path(tables_dir, "noise_lines"), scratch_path(spark, "airfoil-clean"))
     return stored
 
@@ -230,18 +234,7 @@ def clean_fit_score_job(
     The clean rows are stored (with their first-copy key) and read back before
     splitting, which also cuts the lineage of the parsing and cleaning stages.
     """
-    parsed = parse_uploads(spark.read.parquet(lines_path))
-    distinct_rows = distinct_measurements(parsed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = audit_counts(distinct_rows).first().asDict()
-        clean = (
-            distinct_rows.where("complete")
-            .select(*MEASUREMENTS, *KEY)
-            .withColumnRenamed(RAW_LABEL, LABEL)
-        )
-        stored = parquet_sink(clean, output_path)
-    finally:
-        distinct_rows.unpersist()
+    stored, counts = clean_to_parquet(spark, lines_path, output_path, with_key=True)
     flagged = stored.withColumn("_train", training_flag())
     train = flagged.where("_train")
     test = flagged.where(~F.col("_train"))
@@ -267,8 +260,6 @@ def clean_fit_score_job(
 
 
 def clean_fit_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from sprig.sources.tables import table_path
-
     return clean_fit_score_job(
         spark, table_path(tables_dir, "noise_lines"), scratch_path(spark, "airfoil-store")
     )
