@@ -129,6 +129,37 @@ def csv_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validation_report(read_table(spark, tables_dir, "noise_lines"))
 
 
+def rig_quality(report: DataFrame) -> DataFrame:
+    """Per rig (the folder of the file name) and upload month, from a validation report.
+
+    files, rows, complete rows, the share of rows that are complete, and the
+    NULL and NaN cells per row: a rig whose uploads degrade shows a falling share.
+    The report has one row per file, so this second aggregate is small.
+    """
+    rig = F.when(F.instr("file_name", "/") > 0, F.substring_index("file_name", "/", 1)).otherwise(F.lit(""))
+    month = F.date_trunc("month", F.col("uploaded_at"))
+    per = report.groupBy(rig.alias("rig"), month.alias("upload_month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_files"),
+        F.sum("n_rows").cast("bigint").alias("n_rows"),
+        F.sum("n_complete").cast("bigint").alias("n_complete"),
+        F.sum(F.col("n_null_cells") + F.col("n_nan_cells")).cast("bigint").alias("_bad"),
+    )
+    return per.select(
+        "rig",
+        "upload_month",
+        "n_files",
+        "n_rows",
+        "n_complete",
+        F.when(F.col("n_rows") > 0, F.col("n_complete") / F.col("n_rows")).alias("complete_share"),
+        F.when(F.col("n_rows") > 0, F.col("_bad") / F.col("n_rows")).alias("bad_cells_per_row"),
+    )
+
+
+def airfoil_rig_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upload quality per rig and month."""
+    return rig_quality(csv_validation(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- cleaning
 
 

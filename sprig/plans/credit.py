@@ -135,6 +135,28 @@ def credit_cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning_audit_counts(applications(spark, tables_dir))
 
 
+def region_default_rates(df: DataFrame) -> DataFrame:
+    """Per branch region: distinct applications, decided ones, defaults and the default rate.
+
+    Repeated deliveries count once (distinct by application id, a shuffle on the
+    well-spread id). Regions are strongly skewed, so the per-region counts are
+    pre-aggregated in every task before the shuffle on the region.
+    """
+    apps = df.select(ID, "region", LABEL).dropDuplicates([ID])
+    per_region = apps.groupBy("region").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_applications"),
+        F.count(LABEL).cast("bigint").alias("n_decided"),
+        F.count_if(F.col(LABEL) == 1).cast("bigint").alias("n_defaulted"),
+    )
+    return per_region.withColumn(
+        "default_rate", F.when(F.col("n_decided") > 0, F.col("n_defaulted") / F.col("n_decided"))
+    )
+
+
+def credit_region_default_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return region_default_rates(applications(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- single models
 
 

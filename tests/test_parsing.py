@@ -124,3 +124,15 @@ def test_csv_files_bind_by_position(spark, scratch):
 def test_measurement_schema_is_six_floats():
     assert [f.name for f in MEASUREMENT_SCHEMA.fields][-1] == "sound_db"
     assert all(isinstance(f.dataType, FloatType) for f in MEASUREMENT_SCHEMA.fields)
+
+
+def test_rig_quality_sums_the_report(spark):
+    from sprig.plans.airfoil import rig_quality
+
+    lines = spark.createDataFrame(LINES, LINE_SCHEMA)
+    report = validation_report(lines)
+    got = rig_quality(report).collect()
+    assert sum(r.n_files for r in got) == 2
+    assert sum(r.n_rows for r in got) == parse_uploads(lines).count()
+    for r in got:
+        assert 0.0 <= r.complete_share <= 1.0
