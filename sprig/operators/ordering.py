@@ -26,8 +26,12 @@ def sort_with_position(
     """All rows in ``order`` with a 1-based, gap-free ``position`` column first."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
+    # A unique last key lets the range partitioner split even a key held by a
+    # large share of all rows; such copies are interchangeable in the order.
     sorted_rows = (
-        df.orderBy(*order)
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .orderBy(*order, F.col("_tie"))
+        .drop("_tie")
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)

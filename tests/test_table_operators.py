@@ -125,3 +125,17 @@ def test_encode_label_is_exact(spark):
 def test_row_count_independent_of_layout(spark, n_parts):
     df = spark.range(1000).repartition(n_parts)
     assert row_count(df).first().n == 1000
+
+
+def test_sort_spreads_a_hot_key_over_partitions(spark):
+    # A third of the rows share one key; no partition may end up with all of them.
+    df = spark.range(90000).select(F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("k")).repartition(6)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        out = sort_with_position(df, [F.col("k")])
+        sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set(key, old)
+    assert sum(sizes) == 90000 and max(sizes) < 30000
