@@ -45,6 +45,7 @@ from sprig.operators.evaluation import silhouette as silhouette_of
 from sprig.operators.evaluation import wcss_by_cluster, wcss_total
 from sprig.operators.features import assembler, scaler, vector_as_array
 from sprig.operators.profiling import column_profile, distinct_counts
+from sprig.operators.tuning import map_parallel
 from sprig.sources.tables import read_table, table_path
 from sprig.workspace import job_session
 
@@ -182,13 +183,14 @@ def kmeans_k_sweep(spark: SparkSession, tables_dir: str, ks: range = range(2, 9)
     """Elbow table: wcss and silhouette of k-means for each k."""
     rows = complete(samples(spark, tables_dir))
     data = assembler(FEATURES, "_features").transform(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    out = []
+    def sweep_point(k: int):
+        fit = _kmeans_fit(data, k=k, features="_features")
+        total = wcss_total(wcss_by_cluster(fit.assigned, FEATURES, "cluster")).first()["wcss"]
+        score = silhouette_of(fit.assigned, FEATURES, "cluster")
+        return (k, float(total), float(score))
+
     try:
-        for k in ks:
-            fit = _kmeans_fit(data, k=k, features="_features")
-            total = wcss_total(wcss_by_cluster(fit.assigned, FEATURES, "cluster")).first()["wcss"]
-            score = silhouette_of(fit.assigned, FEATURES, "cluster")
-            out.append((k, float(total), float(score)))
+        out = map_parallel(sweep_point, list(ks))
     finally:
         data.unpersist()
     schema = StructType(
@@ -217,11 +219,10 @@ def gaussian_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gaussian_mixture_best_of_seeds(spark: SparkSession, tables_dir: str, seeds=(1, 2, 3, 4)) -> DataFrame:
     """Every seed's fitted parameters and log-likelihood; the best seed is marked."""
     rows = complete(samples(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    fits = []
     try:
-        for seed in seeds:
-            fit, _ = fit_mixture(rows, FEATURES, "petal_length_cm", k=K, seed=seed)
-            fits.append((seed, fit))
+        fits = map_parallel(
+            lambda seed: (seed, fit_mixture(rows, FEATURES, "petal_length_cm", k=K, seed=seed)[0]), list(seeds)
+        )
     finally:
         rows.unpersist()
     best_seed = max(fits, key=lambda sf: (sf[1].log_likelihood, -sf[0]))[0]

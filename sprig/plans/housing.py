@@ -58,6 +58,7 @@ from sprig.operators.tuning import (
     describe,
     fold_scores,
     grid,
+    map_parallel,
     mean_scores,
 )
 from sprig.sources import tables as store
@@ -191,14 +192,16 @@ def _imputed_labelled_vectors(spark: SparkSession, tables_dir: str) -> DataFrame
 def elastic_net_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coefficients of each ridge / elastic-net / lasso grid point, per original unit."""
     data = _imputed_labelled_vectors(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = []
+
+    def coefficients(point):
+        model = R.linear(LABEL, reg_param=point["regParam"], elastic_net_param=point["elasticNetParam"]).fit(data)
+        terms = [("intercept", float(model.intercept))] + list(
+            zip(FEATURES, (float(c) for c in model.coefficients.toArray()))
+        )
+        return [(float(point["regParam"]), float(point["elasticNetParam"]), t, c) for t, c in terms]
+
     try:
-        for point in grid(**LINEAR_GRID):
-            model = R.linear(LABEL, reg_param=point["regParam"], elastic_net_param=point["elasticNetParam"]).fit(data)
-            terms = [("intercept", float(model.intercept))] + list(
-                zip(FEATURES, (float(c) for c in model.coefficients.toArray()))
-            )
-            rows += [(float(point["regParam"]), float(point["elasticNetParam"]), t, c) for t, c in terms]
+        rows = [row for part in map_parallel(coefficients, grid(**LINEAR_GRID)) for row in part]
     finally:
         data.unpersist()
     schema = StructType(
@@ -310,7 +313,9 @@ def grid_search_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _grid_report(spark: SparkSession, tables_dir: str, points, make_model, names: Sequence[str]) -> DataFrame:
+def _grid_report(
+    spark: SparkSession, tables_dir: str, points, make_model, names: Sequence[str], parallelism: int = 4
+) -> DataFrame:
     """Each grid point fitted on the training half and scored on the test half.
 
     The imputer and assembler are fitted once on the training half; every grid
@@ -321,13 +326,15 @@ def _grid_report(spark: SparkSession, tables_dir: str, points, make_model, names
     prepared = feature_pipeline().fit(raw_train)
     train = prepared.transform(raw_train).persist(StorageLevel.MEMORY_AND_DISK)
     test = prepared.transform(rows.where(~F.col("_train"))).persist(StorageLevel.MEMORY_AND_DISK)
-    out = []
     try:
         n_train, n_test = train.count(), test.count()
-        for p in points:
+
+        def fit_and_score(p):
             model = make_model(p).fit(train)
             m = regression_metrics(model.transform(test), LABEL).first()
-            out.append((*[int(p[n]) for n in names], n_train, n_test, m["rmse"], m["mae"], m["r2"]))
+            return (*[int(p[n]) for n in names], n_train, n_test, m["rmse"], m["mae"], m["r2"])
+
+        out = map_parallel(fit_and_score, points, parallelism)
     finally:
         train.unpersist()
         test.unpersist()
