@@ -63,3 +63,18 @@ def test_scoring_stream_scores_each_application_once(spark, sf_small, scratch):
             assert abs(r.probability - batch[r.application_id]) < 1e-9
         if r.probability is None:
             assert r.prediction is None
+
+
+def test_bounded_state_mode_scores_each_application_once(spark, sf_small, scratch):
+    apps = _applications(spark, sf_small)
+    model_path = credit.save_scoring_model(spark, f"{sf_small}/credit_applications.parquet", f"{scratch}/model")
+    landing, ckpt, out = f"{scratch}/landing", f"{scratch}/ckpt", f"{scratch}/out"
+    # Copies are exact repeats (same receipt time), so a short horizon still catches them.
+    apps.union(apps).write.parquet(f"{landing}/delivery-0")
+    scoring.run_until_caught_up(
+        spark, source_dir=landing, model_path=model_path, checkpoint_dir=ckpt, output_dir=out,
+        feature_columns=credit.FEATURES, repeat_horizon="1 day",
+    )
+    scores = scoring.read_scores(spark, out)
+    n_ids = apps.select("application_id").distinct().count()
+    assert scores.count() == n_ids == scores.select("application_id").distinct().count()
