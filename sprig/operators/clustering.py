@@ -53,14 +53,6 @@ def order_by_means(df: DataFrame, cluster: str, order_columns: Sequence[str]) ->
     return [int(r[cluster]) for r in ranked]
 
 
-def renumber_by_means(
-    df: DataFrame, cluster: str, order_columns: Sequence[str], output: str = "cluster"
-) -> DataFrame:
-    """Renumber ``cluster`` 0..k-1 by ascending mean of ``order_columns`` of its rows."""
-    order = order_by_means(df, cluster, order_columns)
-    return df.withColumn(output, _mapping_expression(cluster, {old: new for new, old in enumerate(order)}))
-
-
 @dataclass
 class KMeansFit:
     model: KMeansModel

@@ -24,7 +24,6 @@ from pyspark.ml.regression import (
     DecisionTreeRegressor,
     GBTRegressor,
     LinearRegression,
-    LinearRegressionModel,
     RandomForestRegressor,
 )
 from pyspark.sql import DataFrame
@@ -93,28 +92,6 @@ def scaled_linear_pipeline(feature_columns: Sequence[str], label: str) -> Pipeli
     )
 
 
-def coefficient_table(
-    model: LinearRegressionModel, feature_names: Sequence[str], spark=None
-) -> DataFrame:
-    """Intercept and coefficients of a fitted linear model as a table: term_no, term, coefficient.
-
-    term_no 0 is the intercept; features follow in input order from 1.
-    """
-    spark = spark or _active_spark()
-    coefs = model.coefficients.toArray().tolist()
-    rows = [(0, "intercept", float(model.intercept))] + [
-        (i + 1, name, float(c)) for i, (name, c) in enumerate(zip(feature_names, coefs))
-    ]
-    schema = StructType(
-        [
-            StructField("term_no", IntegerType(), False),
-            StructField("term", StringType(), False),
-            StructField("coefficient", DoubleType(), False),
-        ]
-    )
-    return spark.createDataFrame(rows, schema)
-
-
 def staged_coefficients(model: PipelineModel, feature_names: Sequence[str], spark=None) -> DataFrame:
     """Coefficients of a scaled linear pipeline per scaled unit and per original unit.
 
