@@ -173,17 +173,45 @@ def labelled(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- single fits
 
 
-def batch_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Least squares fitted on labelled rows, applied to every row (labelled or not)."""
-    rows = tracts(spark, tables_dir)
+def least_squares_model(rows: DataFrame) -> PipelineModel:
+    """Imputation means over all rows, then least squares fitted on the labelled rows."""
     imputer_model = imputer(FEATURES).fit(rows)
     vectors = assembler(IMPUTED)
     train = vectors.transform(imputer_model.transform(labelled(rows)))
     lr_model = fit_cached(R.linear(LABEL), train)
-    model = PipelineModel(stages=[imputer_model, vectors, lr_model])
+    return PipelineModel(stages=[imputer_model, vectors, lr_model])
+
+
+def batch_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least squares fitted on labelled rows, applied to every row (labelled or not)."""
+    rows = tracts(spark, tables_dir)
+    model = least_squares_model(rows)
     return model.transform(rows).select("tract_id", LABEL, F.col("prediction").cast("double"))
 
 
+def residuals_by_district(predictions: DataFrame) -> DataFrame:
+    """Per district: labelled tracts, mean residual, RMSE and mean absolute residual.
+
+    ``predictions`` holds district, the label and a prediction per row. A few
+    districts hold most tracts; every statistic is algebraic, so it is
+    pre-aggregated in each task before the shuffle on the district.
+    """
+    e = F.col(LABEL).cast("double") - F.col("prediction")
+    per = predictions.where(F.col(LABEL).isNotNull()).groupBy("district").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"),
+        F.avg(e).alias("mean_residual"),
+        F.avg(e * e).alias("_mse"),
+        F.avg(F.abs(e)).alias("mean_abs_residual"),
+    )
+    return per.select("district", "n", "mean_residual", F.sqrt("_mse").alias("rmse"), "mean_abs_residual")
+
+
+def housing_residuals_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the least-squares model of ``batch_predict`` errs, district by district."""
+    rows = tracts(spark, tables_dir)
+    return residuals_by_district(least_squares_model(rows).transform(rows))
+
+
 def _imputed_labelled_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     imputed = impute_all(tracts(spark, tables_dir))
     return assembler(IMPUTED).transform(labelled(imputed))

@@ -198,3 +198,16 @@ def test_scaler_divides_by_sample_deviation_without_centring(spark):
     vec = assembler(["a", "b"], "v").transform(df)
     out = scaler("v", "s").fit(vec).transform(vec).select(F.col("s")).collect()
     assert [list(r.s) for r in out] == [[1.0, 0.0], [2.0, 0.0], [3.0, 0.0]]
+
+
+def test_residuals_by_district_match_batch_predictions(spark, sf_small):
+    preds = housing.batch_predict(spark, sf_small).toPandas()
+    districts = housing.tracts(spark, sf_small).select("tract_id", "district").dropDuplicates().toPandas()
+    frame = preds.merge(districts, on="tract_id")
+    frame = frame[frame.median_value.notna()]
+    frame["e"] = frame.median_value.astype(float) - frame.prediction
+    got = {r.district: r for r in housing.housing_residuals_by_district(spark, sf_small).collect()}
+    assert sum(r.n for r in got.values()) == len(frame)
+    for d, part in frame.groupby("district"):
+        assert math.isclose(got[d].mean_residual, part.e.mean(), rel_tol=1e-6, abs_tol=1e-9)
+        assert math.isclose(got[d].rmse, float(np.sqrt((part.e ** 2).mean())), rel_tol=1e-6)
