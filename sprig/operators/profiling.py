@@ -111,15 +111,18 @@ def contingency_counts(df: DataFrame, first: str, second: str) -> DataFrame:
 def label_distribution(df: DataFrame, label: str, id_column: str) -> DataFrame:
     """Per label value (NULL included): rows, distinct ids, and the share of distinct ids.
 
-    The distinct count is planned as an aggregate on (label, id) first, so a hot
-    label value is spread over all tasks by its ids rather than sent to one. The
-    table-wide distinct count is a scalar subquery, computed once.
+    An aggregate on (label, id) with its row count feeds both results: it is
+    pre-aggregated in each task, so a hot label value or a hot id costs no more
+    than any other, and the distinct counts need no row-multiplying expansion.
+    The table-wide distinct count is a scalar subquery over the same aggregate
+    (planned as its own job, reading only the two columns).
     """
-    per_label = df.groupBy(label).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
-        F.count_distinct(id_column).cast("bigint").alias("n_applications"),
+    per_pair = df.groupBy(label, id_column).agg(F.count(F.lit(1)).alias("_n"))
+    per_label = per_pair.groupBy(label).agg(
+        F.sum("_n").cast("bigint").alias("n_rows"),
+        F.count(id_column).cast("bigint").alias("n_applications"),
     )
-    total_ids = df.agg(F.count_distinct(id_column).cast("double")).scalar()
+    total_ids = per_pair.agg(F.count_distinct(id_column).cast("double")).scalar()
     return per_label.select(
         label,
         "n_rows",
