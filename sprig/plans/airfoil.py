@@ -130,14 +130,14 @@ def csv_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rig_quality(report: DataFrame) -> DataFrame:
-    """Per rig (the folder of the file name) and upload month, from a validation report.
+    """Per rig (the folder of the file name) and UTC upload month (``yyyy-MM``), from a validation report.
 
     files, rows, complete rows, the share of rows that are complete, and the
     NULL and NaN cells per row: a rig whose uploads degrade shows a falling share.
     The report has one row per file, so this second aggregate is small.
     """
     rig = F.when(F.instr("file_name", "/") > 0, F.substring_index("file_name", "/", 1)).otherwise(F.lit(""))
-    month = F.date_trunc("month", F.col("uploaded_at"))
+    month = F.date_format(F.convert_timezone(None, F.lit("UTC"), F.col("uploaded_at")), "yyyy-MM")
     per = report.groupBy(rig.alias("rig"), month.alias("upload_month")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_files"),
         F.sum("n_rows").cast("bigint").alias("n_rows"),
