@@ -1,0 +1,18 @@
+"""Intermediate tables on shared storage, which outlive a lost executor."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from sprig.workspace import scratch_path
+
+
+def stored(df: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
+    """Write ``df`` to a fresh folder under the session's checkpoint folder and read it back.
+
+    Later steps start from the files, so a lost executor costs them only its own
+    tasks, and columns that a later step does not use are not read.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.option("compression", compression).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
