@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import os
+import struct
 import unicodedata
-from collections.abc import Iterator
-
-import numpy as np
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 CACHED_WORDS = 400_000
+_STOPS = tuple(".,!?:;")
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -26,11 +25,15 @@ def _byte_characters() -> dict[int, str]:
     return table
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordTokens:
     """Token ids of texts, with the ids of frequent words remembered.
 
-    A space always separates tokens of these tokenizers, so a text's ids are the
-    ids of its space-separated parts, one after the other. The first
+    White space always separates tokens of these tokenizers, so a text's ids are
+    the ids of its parts between spaces, one after the other. The first
     ``CACHED_WORDS`` different parts are kept; in natural text those hold nearly
     all frequent words, and the memory stays bounded.
     """
@@ -44,32 +47,34 @@ class WordTokens:
         self._known: dict[str, bytes] = {}
 
     def _part(self, part: str) -> bytes:
+        if part[-1:] in _STOPS and part[-2:-1].isalpha():  # a token of its own after a letter
+            return self._looked_up([part[:-1], part[-1]])
         if part.isalpha() and "Σ" not in part and unicodedata.is_normalized("NFC", part):
             # one run of letters: lower-casing and the byte alphabet are all the preparation there is
             word = part.lower()
             if word.isalpha():
                 if not word.isascii():
                     word = word.encode().decode("latin-1").translate(self._bytes)
-                return np.array([t.id for t in self._model.tokenize(word)], "<u4").tobytes()
-        return np.array(self._tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
+                return _packed([t.id for t in self._model.tokenize(word)])
+        return _packed(self._tokenizer.encode(part, add_special_tokens=False).ids)
 
     def ids(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers."""
-        known, parts = self._known, text.split(" ")
-        try:
-            return b"".join([known[p] for p in parts])
-        except KeyError:
-            return b"".join(self._looked_up(parts))
+        if "<|" not in text and "Σ" not in text and unicodedata.is_normalized("NFC", text):
+            text = text.lower()  # the tokenizer does so too; fewer different words to remember
+        return self._looked_up(text.replace("\n", " ").split(" "))
 
-    def _looked_up(self, parts: list[str]) -> Iterator[bytes]:
+    def _looked_up(self, parts: list[str]) -> bytes:
         known = self._known
-        for part in parts:
-            ids = known.get(part)
-            if ids is None:
-                ids = self._part(part)
-                if len(known) < CACHED_WORDS and len(part) < 64:
-                    known[part] = ids
-            yield ids
+        found = [*map(known.get, parts)]
+        at = -1
+        for _ in range(found.count(None)):
+            at = found.index(None, at + 1)
+            part = parts[at]
+            found[at] = ids = known.get(part) or self._part(part)
+            if len(known) < CACHED_WORDS and len(part) < 64:
+                known[part] = ids
+        return b"".join(found)
 
 
 _loaded: dict[int, WordTokens] = {}
