@@ -248,6 +248,22 @@ def similar_groups(
     )
 
 
+def drop_near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Keep one document, the one with the smallest ``doc_id``, of each group of near copies.
+
+    See :func:`similar_groups`. Of rows that repeat a ``doc_id`` one stays. Documents
+    without an id or without words all stay.
+    """
+    groups = stored(similar_groups(docs, words, threshold), "near-copies")
+    extra = stored(groups.where("component_id != doc_id").select("doc_id").distinct(), "extra-copies")
+    kept = docs.join(F.broadcast(extra) if extra.count() <= BROADCAST_ROWS else extra, "doc_id", "left_anti")
+    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    single = kept.join(repeated, "doc_id", "left_anti")
+    return single.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+
+
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return similar_groups(read_table(spark, tables_dir, "documents"), words=3, threshold=0.9)

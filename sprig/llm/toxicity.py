@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,9 +150,7 @@ def score_toxicity(docs: DataFrame, model: TermModel, text_column: str = "text",
     """
 
     @F.pandas_udf("double")
-    def score(batches: Iterator) -> Iterator:
-        import pandas as pd
-
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         position = {int(s): i for i, s in enumerate(model.slots)}
         known: dict[str, tuple[int, ...]] = {}
         for texts in batches:
