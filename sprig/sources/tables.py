@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sprig.workspace import scratch_path
+
+# A file stream skips files older than this behind the newest; 100 years lets none go.
+ANY_AGE = "36500d"
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
@@ -58,3 +63,13 @@ def parquet_sink(
     write_parquet(df, path, partition_by, compression)
     spark = df.sparkSession
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh scratch folder and read it back.
+
+    For rows that are used several times, such as to fit a model and then to score
+    them: what made the rows runs once, and a lost executor costs no more than its
+    own tasks.
+    """
+    return parquet_sink(df, scratch_path(df.sparkSession, name))

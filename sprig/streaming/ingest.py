@@ -7,6 +7,9 @@ complete rows (no NULL, no NaN), and adds a row to the store only if an equal
 row was never stored before, whichever upload it came from (re-sent files
 included). The result equals the batch cleaning job over all uploads so far.
 
+A file is read however old its modification time is; the stream remembers the
+names of all files it has read.
+
 Exactly-once across stops and restarts comes from Structured Streaming itself:
 
 - the file source records in the checkpoint which files each micro-batch read;
@@ -38,6 +41,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from sprig.functions.missing import any_missing, canonical_zero
 from sprig.plans.airfoil import LABEL, MEASUREMENT_SCHEMA, MEASUREMENTS, RAW_LABEL, parse_uploads
+from sprig.sources.tables import ANY_AGE
 from sprig.workspace import job_session
 
 # Layout of an upload file: one row per line of the uploaded CSV text.
@@ -53,7 +57,7 @@ UPLOAD_LINES_SCHEMA = StructType(
 
 def read_uploads(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of upload lines from Parquet files landing under ``source_dir`` (one level deep)."""
-    reader = spark.readStream.schema(UPLOAD_LINES_SCHEMA)
+    reader = spark.readStream.schema(UPLOAD_LINES_SCHEMA).option("maxFileAge", ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(f"{source_dir.rstrip('/')}/*")

@@ -11,11 +11,10 @@ Stops and restarts are safe: the file source, the deduplication state and the
 file sink's commit log all live in the checkpoint folder, so a restart resumes
 after the last committed batch without losing or repeating rows.
 
-By default every application id ever seen is remembered (exact, whatever the
-delay between copies). With ``repeat_horizon`` (e.g. ``"2 days"``) the stream
-only remembers ids whose ``received_at`` is within that horizon of the latest
-receipt, which bounds the state; copies further apart than the horizon would
-then be scored twice, and records arriving later than the horizon are dropped.
+Every application id ever seen is remembered, so copies are found whatever the delay
+between them, and no record is too late. For many ids, set
+``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider before the
+first run, which keeps them on the executors' disks.
 
 Command line::
 
@@ -44,6 +43,7 @@ from pyspark.sql.types import (
 
 from sprig.functions.missing import any_missing
 from sprig.operators.classification import positive_probability, predicted_class
+from sprig.sources.tables import ANY_AGE
 from sprig.workspace import job_session
 
 # Layout of an application record.
@@ -76,16 +76,14 @@ SCORE_SCHEMA = StructType(
 
 
 def read_applications(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(APPLICATION_SCHEMA)
+    reader = spark.readStream.schema(APPLICATION_SCHEMA).option("maxFileAge", ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(f"{source_dir.rstrip('/')}/*")
 
 
-def first_deliveries(apps: DataFrame, repeat_horizon: str | None = None) -> DataFrame:
+def first_deliveries(apps: DataFrame) -> DataFrame:
     """One record per application id: the first one received."""
-    if repeat_horizon:
-        return apps.withWatermark("received_at", repeat_horizon).dropDuplicatesWithinWatermark(["application_id"])
     return apps.dropDuplicates(["application_id"])
 
 
@@ -111,12 +109,11 @@ def score_stream(
     output_dir: str,
     feature_columns: list[str],
     files_per_batch: int | None = None,
-    repeat_horizon: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the scoring stream; with ``available_now`` it scores what has landed and stops."""
     model = PipelineModel.load(model_path)
-    apps = first_deliveries(read_applications(spark, source_dir, files_per_batch), repeat_horizon)
+    apps = first_deliveries(read_applications(spark, source_dir, files_per_batch))
     writer = (
         score(apps, model, feature_columns)
         .writeStream.format("parquet")
@@ -149,7 +146,6 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--checkpoint", required=True, help="checkpoint folder of the stream")
     parser.add_argument("--output", required=True, help="folder of the scored Parquet table")
     parser.add_argument("--files-per-batch", type=int)
-    parser.add_argument("--repeat-horizon", help="bound on the delay between repeated deliveries")
     args = parser.parse_args(argv)
     spark = job_session("credit-stream-scoring")
     run_until_caught_up(
@@ -160,7 +156,6 @@ def main(argv: list[str] | None = None) -> int:
         output_dir=args.output,
         feature_columns=FEATURES,
         files_per_batch=args.files_per_batch,
-        repeat_horizon=args.repeat_horizon,
     )
     print(json.dumps({"rows_scored": read_scores(spark, args.output).count()}))
     return 0

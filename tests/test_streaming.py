@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -65,16 +67,34 @@ def test_scoring_stream_scores_each_application_once(spark, sf_small, scratch):
             assert r.prediction is None
 
 
-def test_bounded_state_mode_scores_each_application_once(spark, sf_small, scratch):
+def _age(folder: str, days: int) -> None:
+    """Set the files' modification time back, as copying with preserved times does."""
+    for path in Path(folder).glob("*.parquet"):
+        then = path.stat().st_mtime - days * 86400
+        os.utime(path, (then, then))
+
+
+def test_ingest_reads_an_upload_however_old_its_file_is(spark, scratch):
+    landing, progress, store = f"{scratch}/landing", f"{scratch}/progress", f"{scratch}/store"
+    for i, days in ((1, 0), (0, 10)):
+        spark.createDataFrame(UPLOADS[i], LINE_SCHEMA).write.parquet(f"{landing}/upload-{i}")
+        _age(f"{landing}/upload-{i}", days)
+        ingest.run_until_caught_up(spark, landing, progress, store)
+    assert ingest.read_store(spark, store).count() == 3
+
+
+def test_scoring_scores_late_applications_in_old_files(spark, sf_small, scratch):
     apps = _applications(spark, sf_small)
     model_path = credit.save_scoring_model(spark, f"{sf_small}/credit_applications.parquet", f"{scratch}/model")
-    landing, ckpt, out = f"{scratch}/landing", f"{scratch}/ckpt", f"{scratch}/out"
-    # Copies are exact repeats (same receipt time), so a short horizon still catches them.
-    apps.union(apps).write.parquet(f"{landing}/delivery-0")
-    scoring.run_until_caught_up(
-        spark, source_dir=landing, model_path=model_path, checkpoint_dir=ckpt, output_dir=out,
-        feature_columns=credit.FEATURES, repeat_horizon="1 day",
-    )
-    scores = scoring.read_scores(spark, out)
-    n_ids = apps.select("application_id").distinct().count()
-    assert scores.count() == n_ids == scores.select("application_id").distinct().count()
+    landing = f"{scratch}/landing"
+    middle = apps.select(F.percentile(F.unix_seconds("received_at"), 0.5)).first()[0]
+    late = F.unix_seconds("received_at") < middle
+    for i, (part, days) in enumerate(((apps.where(~late), 0), (apps.where(late), 10))):
+        part.write.parquet(f"{landing}/delivery-{i}")
+        _age(f"{landing}/delivery-{i}", days)
+        scoring.run_until_caught_up(
+            spark, source_dir=landing, model_path=model_path, checkpoint_dir=f"{scratch}/ckpt",
+            output_dir=f"{scratch}/out", feature_columns=credit.FEATURES,
+        )
+    scored = scoring.read_scores(spark, f"{scratch}/out")
+    assert scored.count() == apps.select("application_id").distinct().count()
