@@ -16,17 +16,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
+_made: list[str] = []
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of this session, setting one in local mode."""
-    root = spark.conf.get(_CONF_KEY, None)
-    if root:
-        return root.rstrip("/")
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
+    root = spark.conf.get(_CONF_KEY, None) or sc.getCheckpointDir()
+    if root:
+        return shared_folder(root.rstrip("/"), sc.master)
     if not sc.master.startswith("local"):
         raise RuntimeError(
             f"{_CONF_KEY} is not set; jobs that write intermediate tables need a "
@@ -37,9 +35,32 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def shared_folder(root: str, master: str) -> str:
+    """``root``, unless it is a folder of one machine (``file:``) and ``master`` runs several."""
+    if root.startswith("file:") and not master.startswith("local"):
+        raise RuntimeError(f"{_CONF_KEY} is {root}, which other machines do not see; name a shared folder")
+    return root
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, not yet existing path under the checkpoint folder, unique to this call."""
-    return f"{checkpoint_root(spark)}/sprig-work/{name}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/sprig-work/{name}-{uuid.uuid4().hex}"
+    _made.append(path)
+    return path
+
+
+def clear_scratch(spark: SparkSession) -> int:
+    """Remove the scratch folders made since the program began or last called this.
+
+    Call it once the results that read them are stored elsewhere. Returns how many
+    folders were removed; those of other runs are never touched.
+    """
+    jvm, removed = spark.sparkContext._jvm, 0
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    while _made:
+        path = jvm.org.apache.hadoop.fs.Path(_made.pop())
+        removed += bool(path.getFileSystem(conf).delete(path, True))
+    return removed
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
