@@ -24,9 +24,8 @@ import argparse
 import json
 import sys
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, StructField, StructType
 
@@ -41,8 +40,9 @@ from sprig.operators.regression import (
 )
 from sprig.operators.features import assembler
 from sprig.operators.fitting import fit_cached
+from sprig.sources import csv_files
 from sprig.sources.csv_lines import field_cells, is_blank, is_header, parse_lines, trimmed_cells, typed_fields
-from sprig.sources.tables import parquet_sink, read_table, table_path
+from sprig.sources.tables import parquet_sink, read_table, stored, table_path
 from sprig.workspace import job_session, scratch_path
 
 # The declared layout of a measurement line: six floats, bound by position.
@@ -160,41 +160,67 @@ def airfoil_rig_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rig_quality(csv_validation(spark, tables_dir))
 
 
+def upload_yield(lines: DataFrame) -> DataFrame:
+    """Per uploaded file: complete rows, distinct measurements, and those no earlier file holds.
+
+    Files are in order of upload, then name. Rows are first counted per file and
+    measurement, so a measurement that all files repeat sends one row per file on.
+    """
+    files = lines.groupBy("file_name").agg(F.min("uploaded_at").alias("uploaded_at"))
+    parsed = parse_lines(lines, MEASUREMENT_SCHEMA, keep=("file_name",))
+    complete = parsed.where(~any_missing(parsed, MEASUREMENTS))
+    held = complete.groupBy("file_name", *MEASUREMENTS).agg(F.count(F.lit(1)).alias("copies"))
+    first = held.join(files, "file_name").groupBy(*MEASUREMENTS).agg(
+        F.min(F.struct("uploaded_at", "file_name")).alias("first")
+    )
+    new = first.groupBy(F.col("first.file_name").alias("file_name")).agg(F.count(F.lit(1)).alias("n_new"))
+    counts = held.groupBy("file_name").agg(
+        F.sum("copies").alias("n_complete"), F.count(F.lit(1)).alias("n_distinct")
+    )
+    joined = files.join(counts, "file_name", "left").join(new, "file_name", "left")
+    return joined.select(
+        "file_name", "uploaded_at",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_complete", "n_distinct", "n_new")],
+    )
+
+
+def airfoil_upload_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many measurements each upload was the first to bring."""
+    return upload_yield(read_table(spark, tables_dir, "noise_lines"))
+
+
 # ---------------------------------------------------------------- cleaning
 
 
-def distinct_measurements(parsed: DataFrame) -> DataFrame:
+def distinct_measurements(parsed: DataFrame, with_key: bool = False) -> DataFrame:
     """One row per distinct measurement (NULL = NULL, NaN = NaN, -0.0 = 0.0).
 
-    Carries the repeat count, whether the row is complete, and the file name and
-    line number of its first copy (smallest file name, then line number). One
-    shuffle, with partial aggregation before it.
+    Carries the repeat count and whether the row is complete, and with ``with_key``
+    also the file name and line number of its first copy (smallest file name, then
+    line number). One shuffle, with partial aggregation before it.
     """
-    per_row = parsed.groupBy(*MEASUREMENTS).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min(F.struct("file_name", "line_no")).alias("_first"),
-    )
+    first = [F.min(F.struct(*KEY)).alias("_first")] if with_key else []
+    per_row = parsed.groupBy(*MEASUREMENTS).agg(F.count(F.lit(1)).alias("copies"), *first)
     return per_row.select(
         *MEASUREMENTS,
         "copies",
         (~any_missing(parsed.select(*MEASUREMENTS), MEASUREMENTS)).alias("complete"),
-        F.col("_first.file_name").alias("file_name"),
-        F.col("_first.line_no").alias("line_no"),
+        *([F.col(f"_first.{c}").alias(c) for c in KEY] if with_key else []),
     )
 
 
-def audit_counts(distinct_rows: DataFrame) -> DataFrame:
-    """rows_raw, rows_distinct, rows_complete from ``distinct_measurements``."""
-    return distinct_rows.agg(
+def cleaning_counts() -> list[Column]:
+    """rows_raw, rows_distinct and rows_complete, as aggregates over ``distinct_measurements``."""
+    return [
         F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("rows_raw"),
         F.count(F.lit(1)).cast("bigint").alias("rows_distinct"),
         F.count_if("complete").cast("bigint").alias("rows_complete"),
-    )
+    ]
 
 
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed rows counted raw, distinct, and distinct and complete, in one pass."""
-    return audit_counts(distinct_measurements(csv_scan(spark, tables_dir)))
+    return distinct_measurements(csv_scan(spark, tables_dir)).agg(*cleaning_counts())
 
 
 def clean_rows(parsed: DataFrame, with_key: bool = False) -> DataFrame:
@@ -210,33 +236,40 @@ def clean_rows(parsed: DataFrame, with_key: bool = False) -> DataFrame:
     return complete.select(*MEASUREMENTS).dropDuplicates().withColumnRenamed(RAW_LABEL, LABEL)
 
 
+def read_measurements(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """Typed measurement rows with a key, from a Parquet table of upload lines or from CSV files.
+
+    Spark does not number the lines of CSV files, so a hash of the values stands in
+    for the line number there.
+    """
+    if file_format == "parquet":
+        return parse_uploads(spark.read.parquet(path))
+    rows = csv_files.csv_scan(spark, path, MEASUREMENT_SCHEMA, with_file_name=True)
+    return rows.select("file_name", F.xxhash64(*MEASUREMENTS).alias("line_no"), *MEASUREMENTS)
+
+
 def clean_to_parquet(
-    spark: SparkSession, lines_path: str, output_path: str, with_key: bool = False
+    spark: SparkSession, lines_path: str, output_path: str, with_key: bool = False, file_format: str = "parquet"
 ) -> tuple[DataFrame, dict]:
     """Clean the uploads at ``lines_path`` into Snappy Parquet at ``output_path``.
 
     Rows are made distinct, then incomplete ones are dropped and the label is
     renamed. Returns the stored table read back and the cleaning counts
-    (rows_raw, rows_distinct, rows_complete). The per-row aggregate is persisted
-    so the counts and the stored rows share one shuffle. With ``with_key`` each
-    stored row keeps the file name and line number of its first copy.
+    (rows_raw, rows_distinct, rows_complete), which are taken while the rows pass on
+    their way to the store. With ``with_key`` each stored row keeps the file name and
+    line number of its first copy.
     """
-    parsed = parse_uploads(spark.read.parquet(lines_path))
-    distinct_rows = distinct_measurements(parsed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = audit_counts(distinct_rows).first().asDict()
-        columns = [*MEASUREMENTS, *KEY] if with_key else MEASUREMENTS
-        clean = distinct_rows.where("complete").select(*columns).withColumnRenamed(RAW_LABEL, LABEL)
-        stored = parquet_sink(clean, output_path)
-    finally:
-        distinct_rows.unpersist()
-    return stored, counts
+    counts = Observation("cleaning")
+    distinct_rows = distinct_measurements(read_measurements(spark, lines_path, file_format), with_key)
+    columns = [*MEASUREMENTS, *KEY] if with_key else MEASUREMENTS
+    clean = distinct_rows.observe(counts, *cleaning_counts()).where("complete").select(*columns)
+    return parquet_sink(clean.withColumnRenamed(RAW_LABEL, LABEL), output_path), counts.get
 
 
 def csv_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the uploads and return the stored Parquet table read back."""
-    stored, _ = clean_to_parquet(spark, table_path(tables_dir, "noise_lines"), scratch_path(spark, "airfoil-clean"))
-    return stored
+    table, _ = clean_to_parquet(spark, table_path(tables_dir, "noise_lines"), scratch_path(spark, "airfoil-clean"))
+    return table
 
 
 # ---------------------------------------------------------------- fitting
@@ -258,15 +291,16 @@ def fit_scaled_model(train: DataFrame) -> PipelineModel:
 
 
 def clean_fit_score_job(
-    spark: SparkSession, lines_path: str, output_path: str, model_path: str | None = None
+    spark: SparkSession, lines_path: str, output_path: str, model_path: str | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """The notebook job end to end; returns one row of counts and held-out errors.
 
     The clean rows are stored (with their first-copy key) and read back before
     splitting, which also cuts the lineage of the parsing and cleaning stages.
     """
-    stored, counts = clean_to_parquet(spark, lines_path, output_path, with_key=True)
-    flagged = stored.withColumn("_train", training_flag())
+    table, counts = clean_to_parquet(spark, lines_path, output_path, with_key=True, file_format=file_format)
+    flagged = table.withColumn("_train", training_flag())
     train = flagged.where("_train")
     test = flagged.where(~F.col("_train"))
     sizes = flagged.agg(
@@ -298,7 +332,7 @@ def clean_fit_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def saved_model_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on training rows, save the model, load it back and score the held-out rows."""
-    rows = keyed_clean_rows(spark, tables_dir).withColumn("_train", training_flag())
+    rows = stored(keyed_clean_rows(spark, tables_dir), "airfoil-keyed").withColumn("_train", training_flag())
     model = fit_scaled_model(rows.where("_train"))
     path = scratch_path(spark, "airfoil-model")
     model.write().overwrite().save(path)
@@ -317,7 +351,7 @@ def staged_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def linear_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least squares over all clean rows; each row with its fitted value."""
-    rows = clean_rows(csv_scan(spark, tables_dir))
+    rows = stored(clean_rows(csv_scan(spark, tables_dir)), "airfoil-clean")
     data = assembler(FEATURES).transform(rows)
     model = fit_cached(linear(LABEL), data)
     return model.transform(data).select(*CLEAN_COLUMNS, F.col("prediction").cast("double"))
@@ -349,17 +383,18 @@ def regression_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m sprig.plans.airfoil", description=__doc__.split("\n")[0])
     parser.add_argument("job", choices=["clean", "fit"])
-    parser.add_argument("--input", required=True, help="Parquet table of upload lines")
+    parser.add_argument("--input", required=True, help="Parquet table of upload lines, or CSV files")
+    parser.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="format of the input")
     parser.add_argument("--output", required=True, help="folder for the clean Parquet store")
     parser.add_argument("--model", help="folder to save the fitted model (fit only)")
     args = parser.parse_args(argv)
     spark = job_session(f"airfoil-{args.job}")
     if args.job == "clean":
-        stored, counts = clean_to_parquet(spark, args.input, args.output)
-        counts["rows_stored"] = stored.count()
+        table, counts = clean_to_parquet(spark, args.input, args.output, file_format=args.format)
+        counts["rows_stored"] = table.count()
         print(json.dumps(counts))
     else:
-        row = clean_fit_score_job(spark, args.input, args.output, args.model).first()
+        row = clean_fit_score_job(spark, args.input, args.output, args.model, args.format).first()
         print(json.dumps(row.asDict()))
     return 0
 

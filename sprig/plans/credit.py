@@ -28,7 +28,7 @@ from typing import Any
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -54,8 +54,8 @@ from sprig.operators.profiling import (
     row_count as count_rows,
 )
 from sprig.operators.tuning import best_point, describe, fold_scores, grid, mean_scores
-from sprig.sources.tables import read_table, table_path
-from sprig.workspace import job_session
+from sprig.sources.tables import read_table, stored, table_path
+from sprig.workspace import ensure_checkpoint_dir, job_session
 
 # The six numeric applicant features, in model order, and the outcome label.
 FEATURES = ["age", "annual_income", "debt_ratio", "open_credit_lines", "late_payments_2y", "loan_amount"]
@@ -64,6 +64,7 @@ ID = "application_id"
 TRAIN_PERCENT = 70
 FOLDS = 3
 SEED = 42
+EMPLOYMENT_TYPES = ["salaried", "self employed", "contract", "retired", "student", "unemployed", "unknown"]
 
 # Tuning grids of the classification job.
 FAMILY_GRIDS = {
@@ -142,7 +143,7 @@ def region_default_rates(df: DataFrame) -> DataFrame:
     well-spread id). Regions are strongly skewed, so the per-region counts are
     pre-aggregated in every task before the shuffle on the region.
     """
-    apps = df.select(ID, "region", LABEL).dropDuplicates([ID])
+    apps = df.select(ID, "region", LABEL).dropDuplicates()
     per_region = apps.groupBy("region").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_applications"),
         F.count(LABEL).cast("bigint").alias("n_decided"),
@@ -160,14 +161,15 @@ def credit_region_default_rates(spark: SparkSession, tables_dir: str) -> DataFra
 # ---------------------------------------------------------------- single models
 
 
-def usable_rows(df: DataFrame) -> DataFrame:
-    """Distinct decided applications with all six features present."""
-    rows = df.select(ID, LABEL, *FEATURES).dropDuplicates()
+def usable_rows(df: DataFrame, *more: str) -> DataFrame:
+    """Distinct decided applications with all six features present, and ``more`` columns if named."""
+    rows = df.select(ID, LABEL, *FEATURES, *more).dropDuplicates()
     return rows.where(F.col(LABEL).isNotNull() & ~any_missing(rows, FEATURES))
 
 
 def _scored(model_stage, rows: DataFrame) -> DataFrame:
     """Fit assembler + ``model_stage`` on ``rows`` and score the same rows."""
+    rows = stored(rows, "usable-applications")
     model = fit_cached(Pipeline(stages=[assembler(FEATURES), model_stage]), rows)
     p = C.positive_probability()
     return model.transform(rows).select(
@@ -202,7 +204,8 @@ def classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def credit_logistic_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic regression fitted on 70% of applications, scored on the other 30%."""
-    rows = usable_rows(applications(spark, tables_dir)).withColumn("_train", is_train(ID, train_percent=TRAIN_PERCENT))
+    usable = stored(usable_rows(applications(spark, tables_dir)), "usable-applications")
+    rows = usable.withColumn("_train", is_train(ID, train_percent=TRAIN_PERCENT))
     train = rows.where("_train").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = Pipeline(stages=[assembler(FEATURES), C.logistic(LABEL)]).fit(train)
@@ -222,6 +225,44 @@ def credit_logistic_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def time_backtest(rows: DataFrame) -> DataFrame:
+    """For each quarter, how well a model fitted on earlier applications predicts its outcomes.
+
+    ``rows`` are usable applications with ``applied_at``. One row per UTC quarter; the
+    measures are NULL while earlier rows lack either outcome. One model is fitted per
+    quarter, each over all earlier rows.
+    """
+    spark = rows.sparkSession
+    quarter = F.date_trunc("quarter", F.convert_timezone(None, F.lit("UTC"), F.col("applied_at"))).cast("date")
+    data = stored(assembler(FEATURES).transform(rows).select(quarter.alias("quarter"), "features", LABEL), "backtest")
+    sizes = data.groupBy("quarter").agg(F.count(F.lit(1)).alias("n"), F.sum(LABEL).alias("bad")).orderBy("quarter")
+    out, n_before, bad_before = [], 0, 0
+    for start, n, bad in sizes.collect():
+        scores = (None, None, None)
+        if 0 < bad_before < n_before:
+            model = fit_cached(C.logistic(LABEL), data.where(F.col("quarter") < start))
+            test = model.transform(data.where(F.col("quarter") == start)).withColumn("p", C.positive_probability())
+            loss = -F.ln(F.when(F.col(LABEL) == 1, F.col("p")).otherwise(1 - F.col("p")))
+            means = test.agg(F.avg("p"), F.avg(loss)).first()
+            auc = None
+            if 0 < bad < n:
+                ranked = test.select("p", F.col(LABEL).cast("double").alias(LABEL))
+                auc = BinaryClassificationEvaluator(rawPredictionCol="p", labelCol=LABEL, numBins=0).evaluate(ranked)
+            scores = (means[0], means[1], auc)
+        out.append((start, n_before, n, bad / n, *scores))
+        n_before, bad_before = n_before + n, bad_before + bad
+    return spark.createDataFrame(
+        out,
+        "quarter_start date, n_train bigint, n_test bigint, default_rate double, mean_probability double, "
+        "log_loss double, auc double",
+    )
+
+
+def credit_time_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The default model tested as it would be used, quarter by quarter."""
+    return time_backtest(usable_rows(applications(spark, tables_dir), "applied_at"))
+
+
 # ---------------------------------------------------------------- feature preparation and tuning
 
 
@@ -245,13 +286,15 @@ def decided_rows(df: DataFrame) -> DataFrame:
 def feature_stages() -> list:
     """Impute the numeric features, one-hot the employment type, assemble.
 
-    Imputation means and category indexes are fitted on the rows the stages are
-    fitted on; unseen categories at scoring time get their own slot.
+    Imputation means are fitted on the rows the stages are fitted on. Employment is typed
+    by hand, so its categories are declared; any other text shares one further slot.
     """
     imputed = [f"{c}_imp" for c in FEATURES]
     return [
         imputer(FEATURES),
-        StringIndexer(inputCol="employment_type", outputCol="_emp_index", handleInvalid="keep"),
+        StringIndexerModel.from_labels(
+            EMPLOYMENT_TYPES, inputCol="employment_type", outputCol="_emp_index", handleInvalid="keep"
+        ),
         OneHotEncoder(inputCols=["_emp_index"], outputCols=["_emp_onehot"], handleInvalid="keep"),
         assembler(imputed + ["_emp_onehot"]),
     ]
@@ -292,6 +335,7 @@ def _split(df: DataFrame) -> DataFrame:
 
 def tune_families(train: DataFrame, grids: dict[str, dict[str, list]], parallelism: int = 4, seed: int = SEED):
     """Cross-validated AUC of every grid point of every family, and each family's best point."""
+    ensure_checkpoint_dir(train.sparkSession)  # deep ensembles cut their lineage there
     results = {}
     for family, axes in grids.items():
         points = grid(**axes)

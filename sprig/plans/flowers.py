@@ -9,7 +9,8 @@ on the engine's numbering.
 
 Command line::
 
-    python -m sprig.plans.flowers --input FLOWERS
+    python -m sprig.plans.flowers --input FLOWERS [--format csv]
+    python -m sprig.plans.flowers clean --input FLOWERS --output CLEAN --aside ASIDE
 """
 
 from __future__ import annotations
@@ -20,14 +21,16 @@ import sys
 
 from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DoubleType,
+    FloatType,
     IntegerType,
     LongType,
+    StringType,
     StructField,
     StructType,
 )
@@ -46,8 +49,9 @@ from sprig.operators.evaluation import wcss_by_cluster, wcss_total
 from sprig.operators.features import assembler, scaler, vector_as_array
 from sprig.operators.profiling import column_profile, distinct_counts
 from sprig.operators.tuning import map_parallel
-from sprig.sources.tables import read_table, table_path
-from sprig.workspace import job_session
+from sprig.sources.csv_files import csv_scan
+from sprig.sources.tables import parquet_sink, read_table, table_path, write_parquet
+from sprig.workspace import job_session, scratch_path
 
 # The four measurements, in feature order.
 FEATURES = ["sepal_length_cm", "sepal_width_cm", "petal_length_cm", "petal_width_cm"]
@@ -59,6 +63,17 @@ K = 3
 SEED = 1
 
 
+SAMPLE_SCHEMA = StructType(
+    [StructField("sample_id", LongType()), *[StructField(c, FloatType()) for c in FEATURES]]
+    + [StructField("species", StringType())]
+)
+
+
+def read_samples(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """Flower samples from Parquet, or from CSV files with the fields in this order."""
+    return spark.read.parquet(path) if file_format == "parquet" else csv_scan(spark, path, SAMPLE_SCHEMA)
+
+
 def samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "flower_samples")
 
@@ -72,6 +87,42 @@ def with_code(df: DataFrame) -> DataFrame:
     return df.withColumn("species_code", code_expression("species", SPECIES_CODES))
 
 
+def repaired_species(species: Column) -> Column:
+    """The class a miswritten name stands for, or NULL.
+
+    Outer white space goes, each run of white space, underscores and dashes is one
+    hyphen, and the case of A to Z does not matter.
+    """
+    inner = F.regexp_replace(species, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
+    joined = F.regexp_replace(inner, r"[\p{IsWhite_Space}_\p{Pd}]+", "-")
+    lower = F.translate(joined, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    named = F.lit(None).cast("string")
+    for name in SPECIES_CODES:
+        named = F.when(lower == name.lower(), name).otherwise(named)
+    return named
+
+
+def clean_to_parquet(df: DataFrame, clean_path: str, aside_path: str) -> DataFrame:
+    """Store usable specimens with repaired class names, and the others apart with the reason.
+
+    Both tables replace earlier ones. Returns the clean table read back.
+    """
+    unmeasured = any_missing(df, FEATURES)
+    marked = df.withColumn("_species", repaired_species(F.col("species")))
+    reason = F.when(unmeasured, "measurement").when(F.col("_species").isNull(), "species")
+    aside = marked.withColumn("reason", reason).where("reason is not null")
+    write_parquet(aside.drop("_species"), aside_path)
+    kept = marked.where(~unmeasured & F.col("_species").isNotNull())
+    clean = with_code(kept.select("sample_id", *FEATURES, F.col("_species").alias("species")))
+    return parquet_sink(clean, clean_path)
+
+
+def flower_clean_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean flower table, stored and read back."""
+    paths = [scratch_path(spark, f"flowers-{part}") for part in ("clean", "aside")]
+    return clean_to_parquet(samples(spark, tables_dir), *paths)
+
+
 # ---------------------------------------------------------------- table operators
 
 
@@ -249,14 +300,14 @@ def gaussian_mixture_best_of_seeds(spark: SparkSession, tables_dir: str, seeds=(
 # ---------------------------------------------------------------- the clustering job
 
 
-def cluster_compare_job(spark: SparkSession, flowers_path: str) -> DataFrame:
+def cluster_compare_job(spark: SparkSession, flowers_path: str, file_format: str = "parquet") -> DataFrame:
     """Fit k-means and a Gaussian mixture on the same rows; score and cross-tabulate both.
 
     One row per model, class code and cluster that occur: n, and the model's
     silhouette and within-cluster sum of squares repeated on each of its rows,
     sorted by model, class, then cluster.
     """
-    raw = spark.read.parquet(flowers_path)
+    raw = read_samples(spark, flowers_path, file_format)
     rows = with_code(complete(raw.drop("sample_id"))).persist(StorageLevel.MEMORY_AND_DISK)
     parts = []
     try:
@@ -290,10 +341,20 @@ def flower_cluster_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m sprig.plans.flowers", description=__doc__.split("\n")[0])
-    parser.add_argument("--input", required=True, help="Parquet table of flower samples")
+    parser.add_argument("job", nargs="?", choices=["compare", "clean"], default="compare")
+    parser.add_argument("--input", required=True, help="table of flower samples")
+    parser.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="format of the input")
+    parser.add_argument("--output", help="folder for the clean table (clean)")
+    parser.add_argument("--aside", help="folder for the rows that cannot be used (clean)")
     args = parser.parse_args(argv)
-    spark = job_session("flower-clusters")
-    for row in cluster_compare_job(spark, args.input).collect():
+    spark = job_session(f"flower-{args.job}")
+    if args.job == "clean":
+        if not (args.output and args.aside):
+            parser.error("--output and --aside are required for clean")
+        clean = clean_to_parquet(read_samples(spark, args.input, args.format), args.output, args.aside)
+        print(json.dumps({"rows_kept": clean.count(), "rows_aside": spark.read.parquet(args.aside).count()}))
+        return 0
+    for row in cluster_compare_job(spark, args.input, args.format).collect():
         print(json.dumps(row.asDict()))
     return 0
 

@@ -25,18 +25,23 @@ from collections.abc import Sequence
 from functools import partial
 from typing import Any
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
+    FloatType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
     StructType,
 )
 
+from sprig.functions.missing import is_missing
 from sprig.operators import regression as R
 from sprig.operators.cleaning import cleaning_audit as audit_rows
 from sprig.operators.cleaning import dedup_rows as distinct_rows
@@ -62,8 +67,9 @@ from sprig.operators.tuning import (
     mean_scores,
 )
 from sprig.sources import tables as store
+from sprig.sources.csv_files import csv_scan
 from sprig.sources.tables import read_table, table_path
-from sprig.workspace import job_session, scratch_path
+from sprig.workspace import ensure_checkpoint_dir, job_session, scratch_path
 
 # The 13 features in model order, and the label (median home value, thousands).
 FEATURES = [
@@ -146,6 +152,22 @@ def parquet_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.parquet_sink(tracts(spark, tables_dir), scratch_path(spark, "housing-sink"))
 
 
+TRACT_SCHEMA = StructType(
+    [StructField("tract_id", LongType()), StructField("district", StringType())]
+    + [StructField(c, IntegerType() if c in ("river_flag", "highway_index") else FloatType()) for c in FEATURES]
+    + [StructField(LABEL, FloatType())]
+)
+
+
+def csv_to_parquet_job(spark: SparkSession, csv_path: str, output_path: str) -> DataFrame:
+    """Load CSV files of tracts, fields by position, into the Parquet table that the jobs read.
+
+    District names may hold line breaks, so a file is read by one task; many files load
+    in parallel.
+    """
+    return store.parquet_sink(csv_scan(spark, csv_path, TRACT_SCHEMA, multi_line=True), output_path)
+
+
 # ---------------------------------------------------------------- features
 
 
@@ -189,6 +211,35 @@ def batch_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.transform(rows).select("tract_id", LABEL, F.col("prediction").cast("double"))
 
 
+def regression_summary(rows: DataFrame) -> DataFrame:
+    """Least-squares coefficients with standard errors, t values and variance inflation.
+
+    Distinct labelled tracts count, imputed by their own means. Inflation is the
+    diagonal of the inverse correlation matrix of the features. What reaches the
+    driver is that matrix and the coefficients.
+    """
+    distinct = rows.dropDuplicates()
+    usable = distinct.where(~is_missing(LABEL, FloatType()))
+    data = store.stored(assembler(IMPUTED).transform(impute_all(usable)).select("features", LABEL), "summary-rows")
+    model = R.linear(LABEL).fit(data)
+    errors = list(model.summary.coefficientStandardErrors)
+    t_values = list(model.summary.tValues)
+    inflation = np.diag(np.linalg.inv(Correlation.corr(data, "features").first()[0].toArray()))
+    terms = [(0, "intercept", float(model.intercept), float(errors[-1]), float(t_values[-1]), None)]
+    terms += [
+        (i + 1, name, float(model.coefficients[i]), float(errors[i]), float(t_values[i]), float(inflation[i]))
+        for i, name in enumerate(FEATURES)
+    ]
+    return rows.sparkSession.createDataFrame(
+        terms, "term_no int, term string, coefficient double, std_error double, t_value double, inflation double"
+    )
+
+
+def housing_regression_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which features matter for the median home value, and how surely."""
+    return regression_summary(tracts(spark, tables_dir))
+
+
 def residuals_by_district(predictions: DataFrame) -> DataFrame:
     """Per district: labelled tracts, mean residual, RMSE and mean absolute residual.
 
@@ -349,6 +400,7 @@ def _grid_report(
     The imputer and assembler are fitted once on the training half; every grid
     point fits its model on the same prepared, persisted rows.
     """
+    ensure_checkpoint_dir(spark)  # deep ensembles cut their lineage there
     rows = split_rows(tracts(spark, tables_dir))
     raw_train = rows.where("_train")
     prepared = feature_pipeline().fit(raw_train)
@@ -397,7 +449,9 @@ FAMILIES = {
     "linear": (LINEAR_GRID, linear_model),
     "tree": (TREE_GRID, tree_model),
     "forest": (FOREST_GRID, forest_model),
+    "boosted": (BOOSTED_GRID, boosted_model),
 }
+DEFAULT_FAMILIES = ("linear", "tree", "forest")
 
 
 def tuned_regression_job(
@@ -405,7 +459,7 @@ def tuned_regression_job(
     housing_path: str,
     model_path: str | None = None,
     grids: dict[str, dict[str, list]] | None = None,
-    families: Sequence[str] = ("linear", "tree", "forest"),
+    families: Sequence[str] = DEFAULT_FAMILIES,
     parallelism: int = 4,
     seed: int = SEED,
 ) -> DataFrame:
@@ -413,8 +467,10 @@ def tuned_regression_job(
 
     Returns one row per family: best_params, n_train, n_test, n_unlabelled and
     test rmse, mae and r2. Saves the refitted best linear model to ``model_path``.
-    ``seed`` seeds the trees' threshold sampling and the forests' bootstraps.
+    ``seed`` seeds the trees' threshold sampling and the forests' bootstraps. Boosted
+    trees are a further family, left out unless asked for because they take longest.
     """
+    ensure_checkpoint_dir(spark)  # deep ensembles cut their lineage there
     grids = grids or {}
     raw = spark.read.parquet(housing_path)
     counted = raw.agg(F.count_if(F.col(LABEL).isNull()).alias("u")).first()
@@ -463,14 +519,15 @@ def housing_tuned_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 def batch_scoring_job(spark: SparkSession, housing_path: str, model_path: str, output_path: str) -> DataFrame:
     """Score every distinct tract with the saved model; write Parquet partitioned by district.
 
-    Tracts are made distinct by id (a shuffle on the well-spread id, never on the
-    skewed district), then each task writes its rows into per-district folders.
-    Returns the written table read back.
+    Repeated rows count once (a shuffle on whole rows, never on the skewed district).
+    Before the write, rows are gathered by district into files of a sensible size;
+    large districts are split over several. Returns the written table read back.
     """
     model = PipelineModel.load(model_path)
-    rows = spark.read.parquet(housing_path).dropDuplicates(["tract_id"])
+    rows = spark.read.parquet(housing_path).dropDuplicates()
     scored = model.transform(rows).select("tract_id", "district", F.col("prediction").cast("double"))
-    return store.parquet_sink(scored, output_path, partition_by=["district"])
+    gathered = scored.hint("rebalance", F.col("district"))
+    return store.parquet_sink(gathered, output_path, partition_by=["district"])
 
 
 def housing_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -486,23 +543,28 @@ def housing_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m sprig.plans.housing", description=__doc__.split("\n")[0])
-    parser.add_argument("job", choices=["tune", "score"])
-    parser.add_argument("--input", required=True, help="Parquet table of housing tracts")
-    parser.add_argument("--model", required=True, help="folder of the best linear model")
-    parser.add_argument("--output", help="folder for the scores (score only)")
+    parser.add_argument("job", choices=["load", "tune", "score"])
+    parser.add_argument("--input", required=True, help="Parquet table of housing tracts (load: CSV files)")
+    parser.add_argument("--model", help="folder of the best linear model (tune, score)")
+    parser.add_argument("--output", help="folder for the scores (score) or the Parquet table (load)")
     parser.add_argument("--grids", help="JSON of grids per family, e.g. '{\"tree\": {\"maxDepth\": [3, 5]}}'")
+    parser.add_argument("--families", nargs="+", choices=list(FAMILIES), default=list(DEFAULT_FAMILIES))
     parser.add_argument("--parallelism", type=int, default=4)
     parser.add_argument("--seed", type=int, default=SEED, help="seed of tree threshold sampling and forest bootstraps")
     args = parser.parse_args(argv)
+    if args.job != "load" and not args.model:
+        parser.error(f"--model is required for {args.job}")
+    if args.job != "tune" and not args.output:
+        parser.error(f"--output is required for {args.job}")
     spark = job_session(f"housing-{args.job}")
-    if args.job == "tune":
+    if args.job == "load":
+        print(json.dumps({"rows_loaded": csv_to_parquet_job(spark, args.input, args.output).count()}))
+    elif args.job == "tune":
         grids = json.loads(args.grids) if args.grids else None
-        job = tuned_regression_job(spark, args.input, args.model, grids, parallelism=args.parallelism, seed=args.seed)
+        job = tuned_regression_job(spark, args.input, args.model, grids, args.families, args.parallelism, args.seed)
         for row in job.collect():
             print(json.dumps(row.asDict()))
     else:
-        if not args.output:
-            parser.error("--output is required for score")
         print(json.dumps({"rows_written": batch_scoring_job(spark, args.input, args.model, args.output).count()}))
     return 0
 

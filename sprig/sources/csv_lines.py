@@ -38,7 +38,7 @@ WHITE_SPACE = " \t\n\u000b\f\r"
 _INTEGER = r"^[+-]?[0-9]+$"
 
 
-def _parse_cell(cell: Column, dtype: DataType) -> Column:
+def parse_cell(cell: Column, dtype: DataType) -> Column:
     """One trimmed cell as a value of ``dtype``; text that is not such a value gives NULL."""
     if isinstance(dtype, (FloatType, DoubleType)):
         return parse_decimal(cell, dtype, trimmed=True)
@@ -81,7 +81,7 @@ def is_header(line_no: Column) -> Column:
 def typed_fields(cells: Column, schema: StructType) -> list[Column]:
     """The schema's fields bound by position to an array of trimmed cells."""
     return [
-        _parse_cell(F.get(cells, i), field.dataType).alias(field.name)
+        parse_cell(F.get(cells, i), field.dataType).alias(field.name)
         for i, field in enumerate(schema.fields)
     ]
 
