@@ -9,10 +9,8 @@ import pyarrow as pa
 
 CHUNK_BYTES = 1 << 20
 _U = np.uint64
-_RANDOM = np.random.default_rng(61).integers(1, 2**63, 320, dtype=_U) * _U(2) + _U(1)
-_BYTE = _RANDOM[:256].copy()
+_BYTE = np.random.default_rng(61).integers(1, 2**63, 256, dtype=_U) * _U(2) + _U(1)
 _BYTE[65:91] = _BYTE[97:123]  # A-Z count as a-z
-_PLACE = _RANDOM[256:]
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
 
@@ -24,6 +22,11 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> _U(31))
 
 
+def _place_weights(longest: int) -> np.ndarray:
+    """Odd weights for the places in a word, the same whatever the longest word."""
+    return mixed(np.arange(1, longest + 1, dtype=_U)) | _U(1)
+
+
 def text_bytes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Texts as UTF-8 bytes, some at a time: first position, bytes, and where each text starts and ends.
 
@@ -56,9 +59,7 @@ def word_hashes(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.nda
     first = np.searchsorted(kept, starts)
     lengths = np.diff(first, append=len(kept))
     place = np.arange(len(kept)) - np.repeat(first, lengths)
-    longest = int(lengths.max())
-    weights = _PLACE if longest <= len(_PLACE) else mixed(np.arange(longest, dtype=_U) + _PLACE[0]) | _U(1)
-    values = np.add.reduceat(_BYTE[data[kept]] * weights[place], first)
+    values = np.add.reduceat(_BYTE[data[kept]] * _place_weights(int(lengths.max()))[place], first)
     return mixed(values + lengths.astype(_U)), np.searchsorted(starts, edges)
 
 
