@@ -72,6 +72,8 @@ def forest_search(k: int, trees: int = TREES, bits: int = BITS, share: float = C
             for t in range(trees):
                 offered[order[t, low[t, i] : high[t, i]]] = True
             offered &= ids != query_id
+            if offered.sum() < k:  # up to the roots
+                offered = ids != query_id
             near = np.flatnonzero(offered)
             distance = np.sqrt(((rows[near] - queries[i]) ** 2).sum(1))
             best = first_k(ids[near], distance, k)
