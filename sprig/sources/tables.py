@@ -65,11 +65,11 @@ def parquet_sink(
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
     """Write ``df`` to a fresh scratch folder and read it back.
 
     For rows that are used several times, such as to fit a model and then to score
     them: what made the rows runs once, and a lost executor costs no more than its
     own tasks.
     """
-    return parquet_sink(df, scratch_path(df.sparkSession, name))
+    return parquet_sink(df, scratch_path(df.sparkSession, name), compression=compression)
