@@ -8,8 +8,10 @@ as a whole, and a hash of those parts is a signature that both have:
 1. sets of similar size share a band; in each band the bound, hence the number of
    parts and the subsets of parts to hash, is fixed (see :func:`signatures`);
 2. texts that share a signature are candidates; candidates form clusters;
-3. within a cluster, sets are compared exactly, in blocks of bounded size;
-4. links between texts give the final groups.
+3. chance meetings can tie many unlike texts into one large cluster; such clusters are
+   taken apart by short bit maps, whose distance never exceeds that of the sets;
+4. within a cluster, sets are compared exactly, in blocks of bounded size;
+5. links between texts give the final groups.
 
 Equal sets count as one from the start, however many copies there are.
 """
@@ -23,15 +25,15 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sprig.llm.components import connected_components
 from sprig.llm.shingles import mixed, shingle_sets
-from sprig.llm.storing import stored
-from sprig.sources.tables import read_table
+from sprig.sources.tables import read_table, stored
 
 BLOCK_SHINGLES = 200_000
+BLOCK_MAPS = 8_000
 BROADCAST_ROWS = 1_000_000
 _SMALL = 6
 _U = np.uint64
@@ -46,7 +48,7 @@ class Bands:
 
     def _grow(self, size: int) -> None:
         while self.ends[-1] < size:
-            self.ends.append(max(self.ends[-1] + 1, int(self.ends[-1] / self.threshold**3)))
+            self.ends.append(max(self.ends[-1] + 1, int(self.ends[-1] / self.threshold**2)))
 
     def differences(self, band: int) -> int:
         """Most shingles that can be in one only of two linked sets up to the band's largest size."""
@@ -61,33 +63,44 @@ class Bands:
 
 
 @lru_cache(maxsize=4096)
-def _subsets(differences: int) -> tuple[int, np.ndarray]:
-    """Number of parts, and the parts that make up each signature.
+def _subsets(differences: int) -> tuple[int, np.ndarray, int]:
+    """Number of parts, the parts that make up each signature, and how many groups can be spared.
 
     With few differences, all subsets of parts that leave out ``differences`` of them;
     at least one avoids all differences. With more, parts come in groups of three, so
-    many that one group has at most one difference; two of its parts agree.
+    many that one group has at most one difference; two of its parts agree. Some groups
+    more than that are made, so that as many can be spared.
     """
     if differences <= _SMALL:
         parts = differences + 2
-        return parts, np.array(list(combinations(range(parts), 2)))
+        return parts, np.array(list(combinations(range(parts), 2))), 0
     groups = -(-(differences + 1) // 2)
+    spare = 2 + groups // 24
+    groups += spare
     pairs = np.array(list(combinations(range(3), 2)))
-    return 3 * groups, (3 * np.arange(groups)[:, None, None] + pairs).reshape(-1, 2)
+    return 3 * groups, (3 * np.arange(groups)[:, None, None] + pairs).reshape(-1, 2), spare
 
 
 def signatures(shingles: np.ndarray, bands: Bands) -> np.ndarray:
-    """Hashes of parts of a sorted set; linked sets that differ have one in common."""
+    """Hashes of parts of a sorted set; linked sets that differ have one in common.
+
+    Parts without any shingle are alike in texts that have nothing in common. A set leaves
+    such signatures out if they lie in no more groups than can be spared: then linked sets
+    still agree in a group where it has none.
+    """
     found = []
     for band in bands.of(len(shingles)):
         differences = bands.differences(band)
         if not differences:
             continue  # only equal sets are linked
-        parts, subsets = _subsets(differences)
+        parts, subsets, spare = _subsets(differences)
         edges = (np.arange(parts + 1, dtype=float) / parts * 2.0**64)[1:-1].astype(_U)
         at = np.concatenate([[0], np.searchsorted(shingles, edges), [len(shingles)]])
         sums = np.concatenate([np.zeros(1, _U), np.cumsum(mixed(shingles))])
         content = mixed(sums[at[1:]] - sums[at[:-1]] + np.arange(parts, dtype=_U))
+        empty = np.diff(at)[subsets].sum(1) == 0
+        if spare and empty.reshape(-1, 3).any(1).sum() <= spare:
+            subsets = subsets[~empty]
         found.append(mixed(content[subsets[:, 0]] + content[subsets[:, 1]] * _U(3) + _U(band)))
     return np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)
 
@@ -157,6 +170,11 @@ def linked_roots(nodes: np.ndarray, sets: list[np.ndarray], threshold: Fraction)
         common += dense @ dense.T
     union = sizes[:, None] + sizes[None] - common
     linked = common * float(threshold.denominator) >= union * float(threshold.numerator)
+    return _least_reached(nodes, linked)
+
+
+def _least_reached(nodes: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """For each node the smallest one that the links lead to."""
     np.fill_diagonal(linked, True)
     roots = np.argsort(np.argsort(nodes, kind="stable"), kind="stable")
     by_rank = np.sort(nodes)
@@ -167,6 +185,68 @@ def linked_roots(nodes: np.ndarray, sets: list[np.ndarray], threshold: Fraction)
         roots = lower
 
 
+def parity_map(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """Per bit, whether an odd number of shingles falls on it, as 64-bit words.
+
+    A shingle that only one of two sets has changes one bit, so the maps differ in no
+    more bits than the sets in shingles.
+    """
+    count = np.bincount((mixed(shingles) % _U(bits)).astype(np.int64), minlength=bits)
+    return np.packbits(count.astype(np.uint8) & 1).view(np.uint64)
+
+
+def _maybe_linked(sizes: np.ndarray, maps: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """Pairs whose maps differ in no more bits than linked sets may in shingles."""
+    share = float((1 - threshold) / (1 + threshold))
+    near = np.empty((len(sizes), len(sizes)), bool)
+    for low in range(0, len(sizes), 256):
+        distance = np.zeros((min(256, len(sizes) - low), len(sizes)), np.int32)
+        for word in maps.T:
+            distance += np.bitwise_count(word[low : low + 256, None] ^ word)
+        near[low : low + 256] = distance <= (sizes[low : low + 256, None] + sizes) * share + 1e-6
+    return near
+
+
+def _split_clusters(docs: DataFrame, members: DataFrame, words: int, threshold: Fraction) -> DataFrame:
+    """Edges ``a``, ``b`` that hold the texts together which may be linked, within each cluster and size band."""
+    schema = "cluster long, blocks int, band int, node long, size int, map binary"
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bands = Bands(threshold)
+        for batch in batches:
+            rows = []
+            keys = zip(*(batch[c].to_pylist() for c in ("cluster", "blocks", "node")))
+            for (cluster, blocks, node), shingles in zip(keys, shingle_sets(batch["text"], words)):
+                if set_hash(shingles) == node:
+                    for band in bands.of(len(shingles)):
+                        bits = 64 * (bands.ends[band + 1] // 32 + 1)
+                        rows.append((cluster, blocks, band, node, len(shingles), parity_map(shingles, bits).tobytes()))
+            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.binary())
+            columns = zip(*rows) if rows else [[]] * len(kinds)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, k) for c, k in zip(columns, kinds)], ["cluster", "blocks", "band", "node", "size", "map"]
+            )
+
+    def compared(group: pa.Table) -> pa.Table:
+        nodes = group["node"].to_numpy()
+        maps = np.frombuffer(b"".join(group["map"].to_pylist()), np.uint64).reshape(len(nodes), -1)
+        roots = _least_reached(nodes, _maybe_linked(group["size"].to_numpy().astype(float), maps, threshold))
+        other = roots != nodes
+        return pa.table({"a": nodes[other], "b": roots[other]})
+
+    maps = docs.join(members, "doc_id").select("cluster", "blocks", "node", "text").mapInArrow(mapped, schema)
+    return _block_pairs(maps, "cluster", "band").applyInArrow(compared, "a long, b long")
+
+
+def _block_pairs(rows: DataFrame, *keys: str) -> GroupedData:
+    """Deal each group's rows into its number of blocks, and give every pair of blocks a group of its own."""
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    dealt = rows.withColumn("own", own).withColumn("other", other)
+    pairs = dealt.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
+    return pairs.drop("own", "other", "blocks").groupBy(*keys, "i", "j")
+
+
 def _links(docs: DataFrame, members: DataFrame, words: int, threshold: Fraction) -> DataFrame:
     """Links ``a``, ``b`` between the sets of each cluster, enough to connect what is linked.
 
@@ -195,12 +275,20 @@ def _links(docs: DataFrame, members: DataFrame, words: int, threshold: Fraction)
         return pa.table({"a": nodes[other], "b": roots[other]})
 
     sets = docs.join(members, "doc_id").select("node", "cluster", "blocks", "text").mapInArrow(reshingled, schema)
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    blocked = sets.withColumn("own", own).withColumn("other", other).select(
-        "node", "shingles", "cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")
-    )
-    return blocked.groupBy("cluster", "i", "j").applyInArrow(compared, "a long, b long")
+    return _block_pairs(sets, "cluster").applyInArrow(compared, "a long, b long")
+
+
+def _sized(clusters: DataFrame, examples: DataFrame) -> DataFrame:
+    """Members of each cluster, with the cluster's number of texts and of shingles."""
+    members = clusters.withColumnRenamed("root", "cluster").join(examples, "node")
+    sizes = members.groupBy("cluster").agg(F.count("*").alias("texts"), F.sum("n_shingles").alias("size"))
+    return stored(members.join(sizes, "cluster"), "clustered")
+
+
+def _near(members: DataFrame, blocks: Column) -> DataFrame:
+    """What the texts are joined with; it travels to the texts while it is small."""
+    keys = members.select("doc_id", "node", "cluster", blocks)
+    return F.broadcast(keys) if members.count() <= BROADCAST_ROWS else keys
 
 
 def similar_groups(
@@ -230,12 +318,14 @@ def similar_groups(
     clusters = connected_components(across.where("a != b").union(within))
 
     examples = signed.where("n_shingles > 0").groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
-    members = clusters.withColumnRenamed("root", "cluster").join(examples, "node")
-    sizes = members.groupBy("cluster").agg(F.sum("n_shingles").alias("size"))
+    members = _sized(clusters, examples)
+    large = F.col("size") > BLOCK_SHINGLES
+    maps = F.ceil(F.col("texts") / BLOCK_MAPS).cast("int").alias("blocks")
+    parts = connected_components(_split_clusters(texts, _near(members.where(large), maps), words, share))
+    small = members.where(~large).select("node", F.col("cluster").alias("root"))
+    members = _sized(small.unionByName(parts), examples)
     blocks = F.ceil(F.col("size") / BLOCK_SHINGLES).cast("int").alias("blocks")
-    members = stored(members.join(sizes, "cluster").select("doc_id", "node", "cluster", blocks), "clustered")
-    near = F.broadcast(members) if members.count() <= BROADCAST_ROWS else members
-    groups = connected_components(_links(texts, near, words, share))
+    groups = connected_components(_links(texts, _near(members, blocks), words, share))
 
     placed = signed.select("doc_id", "n_shingles", "node").join(groups, "node", "left").select(
         "doc_id", "n_shingles",

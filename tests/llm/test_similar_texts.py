@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 
 from sprig.llm.components import connected_components
-from sprig.llm.similar_texts import Bands, drop_near_copies, signatures, similar_groups
+from sprig.llm import similar_texts
+from sprig.llm.similar_texts import Bands, drop_near_copies, parity_map, signatures, similar_groups
 
 
 def _texts() -> list[tuple[int, str | None]]:
@@ -83,3 +84,20 @@ def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)] + [(7, 7), (50, 49)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(21)}, **{i: 100 for i in range(100, 130)}, 49: 49, 50: 49}
+
+
+def test_large_clusters_are_taken_apart_without_losing_links(spark, monkeypatch):
+    monkeypatch.setattr(similar_texts, "BLOCK_SHINGLES", 150)
+    monkeypatch.setattr(similar_texts, "BLOCK_MAPS", 7)
+    rows = _texts()
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(docs, 5, 0.8).collect()}
+    assert got == _expected(rows, 5, Fraction("0.8"))
+
+
+def test_maps_differ_in_no_more_bits_than_sets_in_shingles():
+    random = np.random.default_rng(6)
+    for _ in range(200):
+        a, b = (np.unique(random.integers(0, 300, 150, dtype=np.uint64)) for _ in range(2))
+        bits = int(np.bitwise_count(parity_map(a, 256) ^ parity_map(b, 256)).sum())
+        assert bits <= len(np.setxor1d(a, b))
