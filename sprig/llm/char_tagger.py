@@ -68,7 +68,6 @@ class Lstm:
     def gradients(self, slope: np.ndarray, kept: tuple) -> list[np.ndarray]:
         """Gradients of ``reads`` and ``recurs`` for the slope at each hidden state."""
         kinds, hidden, cells, gates = kept
-        size = len(self.recurs)
         reads, recurs = np.zeros_like(self.reads), np.zeros_like(self.recurs)
         later_hidden = np.zeros_like(hidden[0])
         later_cell = np.zeros_like(hidden[0])
@@ -83,7 +82,6 @@ class Lstm:
             reads += (np.arange(KINDS)[:, None] == kinds[t]).astype(np.float32) @ z
             recurs += hidden[t].T @ z
             later_hidden, later_cell = z @ self.recurs.T, c * f
-        assert size == later_hidden.shape[1]
         return [reads, recurs]
 
 

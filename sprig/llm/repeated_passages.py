@@ -28,8 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sprig.llm.shingles import mixed, text_bytes
-from sprig.llm.storing import stored
-from sprig.sources.tables import read_table
+from sprig.sources.tables import read_table, stored
 
 LENGTH = 200
 GRAM = 8
@@ -175,7 +174,7 @@ def _phrase_keys(length: int):
             if not parts:
                 continue
             phrase, left, right, row, number = map(np.concatenate, zip(*parts))
-            each = mixed(count + np.arange(len(phrase), dtype=_U))
+            each = count + np.arange(len(phrase), dtype=_U)  # counts compress better than hashes
             count += _U(len(phrase))
             _, once = np.unique(phrase, return_index=True)  # equal phrases have equal halves
             has_left, has_right = once[left[once] != 0], once[right[once] != 0]
@@ -205,6 +204,7 @@ def _window_keys(length: int):
     """The windows that different phrases may share: their hash, and their start within the text."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count = TaskContext.get().partitionId() << 40
         for batch in batches:
             rows, flags = batch["row"].to_numpy(), _lists(batch["flags"])
             for first, data, edges in text_bytes(batch["text"]):
@@ -216,7 +216,8 @@ def _window_keys(length: int):
                 start = np.concatenate([*starts, np.empty(0, np.int64)]).astype(np.int64)
                 row = rows[first + p.text[of]]
                 at = start - edges[p.text[of]]
-                value = mixed(row.view(_U) + at.astype(_U)).view(np.int64)
+                value = count + np.arange(len(row))
+                count += len(row)
                 yield _combined(p.hashes(start, start + length).view(np.int64), value, row, at)
 
     return keys
