@@ -110,12 +110,14 @@ def set_hash(shingles: np.ndarray) -> int:
 
 
 def _signed_sets(docs: DataFrame, words: int, threshold: Fraction) -> DataFrame:
-    """Per text: a hash of its set, the set's size, and its signatures.
+    """Per text: a hash of its set, the set's size, and its signatures; columns besides ``text`` stay.
 
     Equal signatures within a batch meet here: only the first text keeps one, the
     others name that text as a partner. So a group of any size sends few rows on.
     """
 
+    keys = [c for c in docs.columns if c != "text"]
+
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = Bands(threshold)
         for batch in batches:
@@ -141,14 +143,13 @@ def _signed_sets(docs: DataFrame, words: int, threshold: Fraction) -> DataFrame:
                 return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int64()))
 
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
+                [*(batch[k] for k in keys), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
                  lists(owner[kept], flat[kept]), lists(met[0], ids[met[1]])],
-                ["doc_id", "n_shingles", "node", "signatures", "partners"],
+                [*keys, "n_shingles", "node", "signatures", "partners"],
             )
 
-    return docs.mapInArrow(
-        signed, "doc_id long, n_shingles long, node long, signatures array<long>, partners array<long>"
-    )
+    found = "n_shingles long, node long, signatures array<long>, partners array<long>"
+    return docs.mapInArrow(signed, ", ".join([*(f"{k} long" for k in keys), found]))
 
 
 def linked_roots(nodes: np.ndarray, sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:
@@ -291,24 +292,14 @@ def _near(members: DataFrame, blocks: Column) -> DataFrame:
     return F.broadcast(keys) if members.count() <= BROADCAST_ROWS else keys
 
 
-def similar_groups(
-    docs: DataFrame, words: int = 5, threshold: float = 0.8, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """Put every document into its group of near copies.
-
-    Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that
-    links lead to. Two documents are linked if at least ``threshold`` of their distinct
-    ``words``-word shingles are common to both; case is ignored for A-Z.
+def _grouped(texts: DataFrame, words: int, share: Fraction) -> DataFrame:
+    """The ``root`` of each text's group, null for texts without words, and ``n_shingles``.
 
-    A text with fewer words counts as one shingle. Null, empty and blank texts have none
-    and stay alone. Rows that repeat an id keep their own row each; rows with a null id
-    are left out. An empty table gives an empty result; other columns are ignored.
-    Shingles and sets are told apart by 64-bit hashes.
+    ``texts`` has ``doc_id`` and ``text``; other columns, all of them long, stay.
     """
-    share = Fraction(str(threshold))
-    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    texts = texts.where(F.col("doc_id").isNotNull())
+    keys = [c for c in texts.columns if c != "text"]
     signed = stored(_signed_sets(texts, words, share), "signed-sets")
+    texts = texts.select("doc_id", "text")
 
     first = F.min("node").over(Window.partitionBy("signature"))
     across = signed.select(F.explode("signatures").alias("signature"), "node").select(
@@ -327,11 +318,29 @@ def similar_groups(
     blocks = F.ceil(F.col("size") / BLOCK_SHINGLES).cast("int").alias("blocks")
     groups = connected_components(_links(texts, _near(members, blocks), words, share))
 
-    placed = signed.select("doc_id", "n_shingles", "node").join(groups, "node", "left").select(
-        "doc_id", "n_shingles",
+    placed = signed.select(*keys, "n_shingles", "node").join(groups, "node", "left").select(
+        *keys, "n_shingles",
         F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")).alias("root"),
     )
-    placed = stored(placed, "grouped-texts")
+    return stored(placed, "grouped-texts")
+
+
+def similar_groups(
+    docs: DataFrame, words: int = 5, threshold: float = 0.8, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """Put every document into its group of near copies.
+
+    Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that
+    links lead to. Two documents are linked if at least ``threshold`` of their distinct
+    ``words``-word shingles are common to both; case is ignored for A-Z.
+
+    A text with fewer words counts as one shingle. Null, empty and blank texts have none
+    and stay alone. Rows that repeat an id keep their own row each; rows with a null id
+    are left out. An empty table gives an empty result; other columns are ignored.
+    Shingles and sets are told apart by 64-bit hashes.
+    """
+    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    placed = _grouped(texts.where(F.col("doc_id").isNotNull()), words, Fraction(str(threshold)))
     lowest = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("lowest"))
     return placed.join(lowest, "root", "left").select(
         "doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id")
@@ -341,17 +350,23 @@ def similar_groups(
 def drop_near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep one document, the one with the smallest ``doc_id``, of each group of near copies.
 
-    See :func:`similar_groups`. Of rows that repeat a ``doc_id`` one stays. Documents
-    without an id or without words all stay.
+    See :func:`similar_groups`. Different texts that share a ``doc_id`` are documents of
+    their own; of rows that repeat both one stays. Documents without an id or without
+    words all stay.
     """
-    groups = stored(similar_groups(docs, words, threshold), "near-copies")
-    extra = stored(groups.where("component_id != doc_id").select("doc_id").distinct(), "extra-copies")
-    kept = docs.join(F.broadcast(extra) if extra.count() <= BROADCAST_ROWS else extra, "doc_id", "left_anti")
-    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if repeated.isEmpty():
-        return kept
-    single = kept.join(repeated, "doc_id", "left_anti")
-    return single.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    row = ["doc_id", "_text_hash"]
+    docs = docs.withColumn("_text_hash", F.xxhash64("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "_text_hash", "text")
+    placed = _grouped(texts.where(F.col("doc_id").isNotNull()), words, Fraction(str(threshold)))
+    first = placed.where("root is not null").groupBy("root").agg(F.min(F.struct(*row)).alias("first"))
+    copies = placed.join(first, "root").where(F.struct(*row) != F.col("first"))
+    extra = stored(copies.select(*row).distinct(), "extra-copies")
+    kept = docs.join(F.broadcast(extra) if extra.count() <= BROADCAST_ROWS else extra, row, "left_anti")
+    repeated = placed.groupBy(*row).count().where("count > 1").select(*row)
+    if not repeated.isEmpty():
+        single = kept.join(repeated, row, "left_anti")
+        kept = single.unionByName(kept.join(repeated, row, "left_semi").dropDuplicates(row))
+    return kept.drop("_text_hash")
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -80,6 +80,14 @@ def test_one_of_each_group_stays(spark):
     assert similar_groups(docs.limit(0)).count() == 0
 
 
+def test_different_texts_that_share_an_id_are_judged_alone(spark):
+    a, b, c = "a b c d e f", "g h i j k l", "m n o p q r"  # made-up texts with nothing in common
+    rows = [(3, a), (5, a), (5, b), (6, b), (7, c), (7, a), (7, c), (8, None), (8, c)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    kept = [tuple(r) for r in drop_near_copies(docs).collect()]
+    assert sorted(kept, key=str) == [(3, a), (5, b), (7, c), (8, None)]
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)] + [(7, 7), (50, 49)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
