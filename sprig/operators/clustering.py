@@ -11,15 +11,19 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 import numpy as np
 from pyspark.ml.clustering import GaussianMixture, GaussianMixtureModel, KMeans, KMeansModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprig.operators.features import assembler
 
+_settling = Lock()
+_settled: set[str] = set()
+
 
 def kmeans(k: int = 3, seed: int = 1, features: str = "features", max_iter: int = 20, tol: float = 1e-4) -> KMeans:
     """Euclidean k-means with a parallel k-means++ start."""
@@ -31,6 +35,24 @@ def gaussian_mixture(k: int = 3, seed: int = 1, features: str = "features", max_
     return GaussianMixture(k=k, seed=seed, featuresCol=features, maxIter=max_iter, tol=tol)
 
 
+def _settle_linear_algebra(spark: SparkSession) -> None:
+    """Use the eigenvalue routine of mixture fits once, in one task, before many tasks use it.
+
+    The Java routine works out the machine's precision on first use, in variables that
+    all threads of a process share. Tasks that use it first at the same time can get a
+    wrong precision, and then fail to converge or never end. On a cluster this settles
+    one executor only; there, install a native linear-algebra library.
+    """
+    application = spark.sparkContext.applicationId
+    with _settling:
+        if application in _settled:
+            return
+        points = [(float(i), float(i * i % 7)) for i in range(8)]
+        rows = assembler(["a", "b"], "v").transform(spark.createDataFrame(points, "a double, b double").coalesce(1))
+        gaussian_mixture(k=2, features="v", max_iter=1).fit(rows)
+        _settled.add(application)
+
+
 def _mapping_expression(column: str, mapping: dict[int, int]) -> Column:
     expr = None
     for old, new in mapping.items():
@@ -155,6 +177,7 @@ def fit_mixture(
     Returns the fit and the input rows with ``component`` (likeliest, lower id on
     ties) and ``probability`` (array of posteriors in component order).
     """
+    _settle_linear_algebra(df.sparkSession)
     data = assembler(feature_columns, "_gm_features").transform(df)
     model = (
         gaussian_mixture(k, seed, "_gm_features", max_iter, tol)

@@ -42,8 +42,8 @@ from sprig.operators.features import assembler
 from sprig.operators.fitting import fit_cached
 from sprig.sources import csv_files
 from sprig.sources.csv_lines import field_cells, is_blank, is_header, parse_lines, trimmed_cells, typed_fields
-from sprig.sources.tables import parquet_sink, read_table, stored, table_path
-from sprig.workspace import job_session, scratch_path
+from sprig.sources.tables import parquet_scan, read_table, stored, table_path, write_parquet
+from sprig.workspace import job_session, scratch_path, session_apart
 
 # The declared layout of a measurement line: six floats, bound by position.
 MEASUREMENT_SCHEMA = StructType(
@@ -260,10 +260,14 @@ def clean_to_parquet(
     line number of its first copy.
     """
     counts = Observation("cleaning")
-    distinct_rows = distinct_measurements(read_measurements(spark, lines_path, file_format), with_key)
+    distinct_rows = distinct_measurements(
+        read_measurements(session_apart(spark), lines_path, file_format), with_key
+    )
     columns = [*MEASUREMENTS, *KEY] if with_key else MEASUREMENTS
     clean = distinct_rows.observe(counts, *cleaning_counts()).where("complete").select(*columns)
-    return parquet_sink(clean.withColumnRenamed(RAW_LABEL, LABEL), output_path), counts.get
+    renamed = clean.withColumnRenamed(RAW_LABEL, LABEL)
+    write_parquet(renamed, output_path)
+    return parquet_scan(spark, output_path, renamed.schema), counts.get
 
 
 def csv_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ from sprig.functions.missing import any_missing
 from sprig.operators import classification as C
 from sprig.operators.evaluation import classification_metrics as score_predictions
 from sprig.operators.features import assembler, fold_of, imputer, is_train
-from sprig.operators.fitting import fit_cached
+from sprig.operators.fitting import fit_cached, without_summary
 from sprig.operators.ordering import top_k
 from sprig.operators.profiling import (
     approx_distinct_counts,
@@ -208,7 +208,7 @@ def credit_logistic_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = usable.withColumn("_train", is_train(ID, train_percent=TRAIN_PERCENT))
     train = rows.where("_train").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = Pipeline(stages=[assembler(FEATURES), C.logistic(LABEL)]).fit(train)
+        model = without_summary(Pipeline(stages=[assembler(FEATURES), C.logistic(LABEL)]).fit(train))
         n_train = train.count()
     finally:
         train.unpersist()
@@ -394,7 +394,7 @@ def tuned_classification_job(
         results = tune_families(train, grids, parallelism, seed)
         best_family = max(results, key=lambda f: results[f][1][results[f][2]])
         for family, (points, means, best) in results.items():
-            model = prepared_pipeline(_family_model(family, seed)(points[best], n_train)).fit(train)
+            model = without_summary(prepared_pipeline(_family_model(family, seed)(points[best], n_train)).fit(train))
             if model_path and family == best_family:
                 model.write().overwrite().save(model_path)
             p = C.positive_probability()

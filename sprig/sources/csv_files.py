@@ -29,6 +29,7 @@ def csv_scan(
         .option("enforceSchema", True)
         .option("multiLine", multi_line)
         .option("escape", '"')
+        .option("nullValue", "\0")  # what stands for an empty field while a quoted empty one stays text
         .csv(path)
     )
     typed = [
@@ -40,5 +41,15 @@ def csv_scan(
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
-    """Write ``df`` as CSV files with a header line, replacing ``path``; reads back unchanged."""
-    df.write.mode("overwrite").option("header", header).option("escape", '"').csv(path)
+    """Write ``df`` as CSV files with a header line, replacing ``path``.
+
+    Text keeps every character, outer white space included, so the files read back unchanged.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("header", header)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )

@@ -70,6 +70,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(root)
 
 
+def session_apart(spark: SparkSession) -> SparkSession:
+    """A new session with this one's settings, for work that leaves marks on its session.
+
+    Observed metrics are such work: afterwards a session holds an object that cannot be
+    sent to tasks, and neither can fitted models that refer to the session.
+    """
+    apart = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            apart.conf.set(name, value)
+    return apart
+
+
 def job_session(app_name: str) -> SparkSession:
     """The session for a command-line job: the submitted configuration, web UI off."""
     return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
