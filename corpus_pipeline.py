@@ -2,6 +2,11 @@
 
 Each stage works on everything the one before it kept. Stages are separate jobs with
 their results stored in between, so a run can be followed and a failed stage repeated.
+
+Documents without a text, or with an empty one, pass all stages and end as sequences'
+shortest pieces. Documents without an id are kept too; only their texts tell them apart.
+An empty table gives an empty result, and further columns stay until the documents are
+packed, whatever their names. A text must fit into one task's memory.
 """
 
 from __future__ import annotations
@@ -9,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sprig.llm.columns import free_name
 from sprig.llm.mixing import mix_sources
 from sprig.llm.packing import pack_documents
 from sprig.llm.personal_data import fit_personal_data, mask_personal_data
@@ -20,8 +26,8 @@ from sprig.sources.tables import read_table, stored
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that score as toxic, by what the labelled ones teach."""
     model = train_toxicity(labelled_texts(docs, read_table(spark, tables_dir, "labels")))
-    scored = score_toxicity(docs, model, score_column="_toxicity")
-    return scored.where(F.col("_toxicity") < THRESHOLD).select(*docs.columns)
+    score = free_name(docs, "_toxicity")
+    return score_toxicity(docs, model, score_column=score).where(F.col(score) < THRESHOLD).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ A source that should fill more of the mix than it holds has its documents repeat
 one that should fill less has some left out. Each document's count is drawn from a
 Poisson distribution whose mean is the source's repetition rate, so expected sizes
 meet the targets exactly. The draw inverts the distribution at a hash of the
-document's id: no document depends on another, and a task that runs again draws the
+document's id (of its text where it has none): no document depends on another, and a task that runs again draws the
 same.
 """
 
@@ -15,14 +15,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sprig.llm.columns import free_name
 from sprig.sources.tables import read_table
 
 BROADCAST_SOURCES = 100_000
 
 
-def unit_hash(*columns: Column) -> Column:
-    """A number in [0, 1) from a hash of the columns."""
-    return F.pmod(F.xxhash64(*columns), F.lit(2**53)) / F.lit(float(2**53))
+def unit_interval(hashed: Column) -> Column:
+    """A number in [0, 1) from a 64-bit hash."""
+    return F.pmod(hashed, F.lit(2**53)) / F.lit(float(2**53))
 
 
 def poisson_steps(rate: Column) -> Column:
@@ -83,29 +84,29 @@ def mix_sources(
 
     Documents with a null source form a source of their own (never one named in
     ``weights``). A source without any text has no share to fill; its documents are
-    kept once. Rows that share an id are drawn alike. An empty table stays empty.
+    kept once. Rows that share an id are drawn alike; rows without an id are told apart
+    by their text. An empty table stays empty.
     """
     sized = docs.groupBy(F.col(source_column).alias("source")).agg(
         F.sum(F.coalesce(F.length(text_column), F.lit(0))).cast("double").alias("size")
     )
+    key, steps, count, place = (free_name(docs, n) for n in ("_mix_source", "_mix_steps", "_mix_count", "_mix_place"))
     rates = repetition_rates(sized, weights, power)
-    steps = rates.select(F.struct("source").alias("_mix_source"), poisson_steps(F.col("rate")).alias("_mix_steps"))
-    if steps.count() <= BROADCAST_SOURCES:
-        steps = F.broadcast(steps)
-
-    drawn = unit_hash(F.lit(seed), F.col(id_column))
-    count = F.size(F.filter("_mix_steps", lambda step: step <= drawn))
-    joined = docs.withColumn("_mix_source", F.struct(F.col(source_column).alias("source"))).join(
-        steps, "_mix_source", "left"
-    )
-    counted = joined.withColumn("_mix_count", F.when(F.col("_mix_steps").isNull(), 1).otherwise(count))
-    repeated = counted.where(F.col("_mix_count") > 0).withColumn(
-        copy_column, F.explode(F.sequence(F.lit(1), F.col("_mix_count")))
-    )
-    place = F.xxhash64(F.lit(seed + 1), F.col(id_column), F.col(copy_column))
+    drawn_by = rates.select(F.struct("source").alias(key), poisson_steps(F.col("rate")).alias(steps))
+    if drawn_by.count() <= BROADCAST_SOURCES:
+        drawn_by = F.broadcast(drawn_by)
+
+    def hashed(salt: int, *more: Column) -> Column:
+        named = F.xxhash64(F.lit(salt), F.col(id_column), *more)
+        return F.when(F.col(id_column).isNull(), F.xxhash64(F.lit(salt), F.col(text_column), *more)).otherwise(named)
+
+    drawn = F.size(F.filter(steps, lambda step: step <= unit_interval(hashed(seed))))
+    joined = docs.withColumn(key, F.struct(F.col(source_column).alias("source"))).join(drawn_by, key, "left")
+    counted = joined.withColumn(count, F.when(F.col(steps).isNull(), 1).otherwise(drawn))
+    repeated = counted.where(F.col(count) > 0).withColumn(copy_column, F.explode(F.sequence(F.lit(1), F.col(count))))
     columns = [c for c in docs.columns if c != copy_column]
-    shuffled = repeated.select(*columns, copy_column, place.alias("_mix_place"))
-    return shuffled.repartition("_mix_place").sortWithinPartitions("_mix_place").drop("_mix_place")
+    shuffled = repeated.select(*columns, copy_column, hashed(seed + 1, F.col(copy_column)).alias(place))
+    return shuffled.repartition(place).sortWithinPartitions(place).drop(place)
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

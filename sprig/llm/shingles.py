@@ -42,12 +42,13 @@ def text_bytes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
             first, parts, size = i + 1, [], 0
 
 
-def word_hashes(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, edges: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and the number of words before each text.
 
-    Words are runs of anything but ASCII white space; case is ignored for A-Z.
+    Words are runs of anything but the bytes that ``between`` marks, which are ASCII white
+    space unless others are given; case is ignored for A-Z.
     """
-    inside = ~_SPACE[data]
+    inside = ~between[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     cuts = edges[(edges > 0) & (edges < len(data))]

@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sprig.llm.columns import free_name
 from sprig.llm.components import connected_components
 from sprig.llm.shingles import mixed, shingle_sets
 from sprig.sources.tables import read_table, stored
@@ -354,9 +355,10 @@ def drop_near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
     their own; of rows that repeat both one stays. Documents without an id or without
     words all stay.
     """
-    row = ["doc_id", "_text_hash"]
-    docs = docs.withColumn("_text_hash", F.xxhash64("text"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "_text_hash", "text")
+    hashed = free_name(docs, "_text_hash")
+    row = ["doc_id", hashed]
+    docs = docs.withColumn(hashed, F.xxhash64("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), hashed, "text")
     placed = _grouped(texts.where(F.col("doc_id").isNotNull()), words, Fraction(str(threshold)))
     first = placed.where("root is not null").groupBy("root").agg(F.min(F.struct(*row)).alias("first"))
     copies = placed.join(first, "root").where(F.struct(*row) != F.col("first"))
@@ -366,7 +368,7 @@ def drop_near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
     if not repeated.isEmpty():
         single = kept.join(repeated, row, "left_anti")
         kept = single.unionByName(kept.join(repeated, row, "left_semi").dropDuplicates(row))
-    return kept.drop("_text_hash")
+    return kept.drop(hashed)
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

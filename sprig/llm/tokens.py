@@ -17,7 +17,7 @@ def read_tokenizer(path: str | None = None) -> str:
         return f.read()
 
 
-def _byte_characters() -> dict[int, str]:
+def byte_characters() -> dict[int, str]:
     """The printable character that stands for each byte in a byte-level vocabulary."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     table = {b: chr(b) for b in plain}
@@ -43,7 +43,7 @@ class WordTokens:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._model = self._tokenizer.model
-        self._bytes = _byte_characters()
+        self._bytes = byte_characters()
         self._known: dict[str, bytes] = {}
 
     def _part(self, part: str) -> bytes:

@@ -32,6 +32,19 @@ def test_sources_fill_their_shares(spark):
     assert again.exceptAll(mixed).isEmpty() and mixed.exceptAll(again).isEmpty()
 
 
+def test_rows_without_an_id_are_mixed_fairly(spark):
+    rows = spark.range(20_000).select(
+        F.lit(None).cast("long").alias("doc_id"), F.when(F.col("id") % 4 == 0, "small").otherwise("large").alias("source"),
+        F.format_string("%06d", "id").alias("text"), F.lit("mine").alias("_mix_source"), F.lit(1).alias("_mix_count"),
+    )
+    mixed = mix_sources(rows, {"small": 3, "large": 1})
+    shares = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
+    assert abs(shares["small"] - 15_000) < 450 and abs(shares["large"] - 5_000) < 450
+    assert mixed.columns == [*rows.columns, "copy"] and mixed.where("_mix_source != 'mine'").isEmpty()
+    spread = mixed.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert spread.max() < 2 * spread.mean()
+
+
 def test_mixing_odd_rows(spark):
     rows = [(1, None, "a b"), (2, "x", None), (2, "x", None), (None, "y", "text"), (3, "", "")]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")

@@ -21,17 +21,37 @@ def _sentence(random, n: int = 30) -> list[str]:
     return list(random.choice(WORDS, n))
 
 
+def _slots(texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct slots of texts end to end, and where each text ends."""
+    slots = [sorted({s for w in set(words) for s in term_slots(w)}) for words in texts]
+    return np.concatenate(slots).astype(np.int32), np.cumsum([len(s) for s in slots])
+
+
+def _accuracy(texts: list[list[str]], toxic: list[bool], training: int) -> float:
+    model = fit_terms(*_slots(texts[:training]), np.array(toxic[:training]))
+    terms, ends = _slots(texts[training:])
+    known = np.isin(terms, model.slots)
+    at = np.searchsorted(model.slots, terms[known])
+    scores = model.scores(at, np.concatenate([[0], np.cumsum(known)])[ends])
+    return ((scores >= 0.5) == np.array(toxic[training:])).mean()
+
+
 def test_pairs_are_toxic_that_single_words_are_not():
     random, texts, toxic = np.random.default_rng(3), [], []
     for i in range(1600):
         pair = [("insult", "group"), ("insult", "tool"), ("praise", "group"), ("praise", "tool")][i % 4]
-        words = _sentence(random, 12) + list(pair)
-        texts.append(np.array(sorted({s for w in set(words) for s in term_slots(w)})))
+        texts.append(_sentence(random, 12) + list(pair))
         toxic.append(i % 4 == 0)
-    model = fit_terms(texts[:1200], np.array(toxic[:1200]))
-    chosen = [np.flatnonzero(np.isin(model.slots, t)) for t in texts[1200:]]
-    scores = model.scores(np.concatenate(chosen), np.cumsum([len(c) for c in chosen]))
-    assert ((scores >= 0.5) == np.array(toxic[1200:])).mean() > 0.97
+    assert _accuracy(texts, toxic, 1200) > 0.97
+
+
+def test_words_that_say_nothing_by_themselves_are_toxic_together():
+    # One in five texts is toxic: overall, of those with "quill", and of those with "marsh".
+    kinds = [["quill", "marsh"]] + 4 * [["quill"]] + 4 * [["marsh"]] + 3 * [["clodpate"]] + 8 * [[]]
+    random = np.random.default_rng(4)
+    texts = [_sentence(random, 12) + kinds[i % 20] for i in range(4000)]
+    toxic = [i % 20 in (0, 9, 10, 11) for i in range(4000)]
+    assert _accuracy(texts, toxic, 3000) > 0.98
 
 
 def test_scores_of_labelled_and_odd_texts(spark):
