@@ -7,11 +7,13 @@ as a whole, and a hash of those parts is a signature that both have:
 
 1. sets of similar size share a band; in each band the bound, hence the number of
    parts and the subsets of parts to hash, is fixed (see :func:`signatures`);
-2. texts that share a signature are candidates; candidates form clusters;
-3. chance meetings can tie many unlike texts into one large cluster; such clusters are
+2. shingles that very many texts have, such as those of a licence, are left out of the
+   parts: linked sets still differ in no more shingles, and unlike ones rarely meet;
+3. texts that share a signature are candidates; candidates form clusters;
+4. chance meetings can tie unlike texts into a large cluster; such clusters are
    taken apart by short bit maps, whose distance never exceeds that of the sets;
-4. within a cluster, sets are compared exactly, in blocks of bounded size;
-5. links between texts give the final groups.
+5. within a cluster, sets are compared exactly, in blocks of bounded size;
+6. links between texts give the final groups.
 
 Equal sets count as one from the start, however many copies there are.
 """
@@ -36,6 +38,8 @@ from sprig.sources.tables import read_table, stored
 BLOCK_SHINGLES = 200_000
 BLOCK_MAPS = 8_000
 BROADCAST_ROWS = 1_000_000
+SLOT_BITS = 22
+FREQUENT_SHARE = 0.0003
 _SMALL = 6
 _U = np.uint64
 
@@ -65,52 +69,92 @@ class Bands:
 
 @lru_cache(maxsize=4096)
 def _subsets(differences: int) -> tuple[int, np.ndarray, int]:
-    """Number of parts, the parts that make up each signature, and how many groups can be spared.
+    """Number of parts, the parts that make up each signature, and how many signatures can be spared.
 
-    With few differences, all subsets of parts that leave out ``differences`` of them;
-    at least one avoids all differences. With more, parts come in groups of three, so
-    many that one group has at most one difference; two of its parts agree. Some groups
-    more than that are made, so that as many can be spared.
+    With few differences, all pairs of parts; as three parts have no difference, three
+    pairs agree. With more, every part by itself; there are a third more parts than it
+    takes for one without a difference.
     """
     if differences <= _SMALL:
-        parts = differences + 2
-        return parts, np.array(list(combinations(range(parts), 2))), 0
-    groups = -(-(differences + 1) // 2)
-    spare = 2 + groups // 24
-    groups += spare
-    pairs = np.array(list(combinations(range(3), 2)))
-    return 3 * groups, (3 * np.arange(groups)[:, None, None] + pairs).reshape(-1, 2), spare
+        parts = differences + 3
+        return parts, np.array(list(combinations(range(parts), 2))), 2
+    spare = 2 + (differences + 1) // 3
+    parts = differences + 1 + spare
+    return parts, np.arange(parts)[:, None], spare
 
 
-def signatures(shingles: np.ndarray, bands: Bands) -> np.ndarray:
+def _parts(shingles: np.ndarray, differences: int, salt: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Hashes of the subsets of parts, which of them are empty, and how many can be spared."""
+    parts, subsets, spare = _subsets(differences)
+    edges = (np.arange(parts + 1, dtype=float) / parts * 2.0**64)[1:-1].astype(_U)
+    at = np.concatenate([[0], np.searchsorted(shingles, edges), [len(shingles)]])
+    sums = np.concatenate([np.zeros(1, _U), np.cumsum(mixed(shingles))])
+    content = mixed(sums[at[1:]] - sums[at[:-1]] + np.arange(parts, dtype=_U))
+    weights = np.arange(1, 2 * subsets.shape[1], 2, dtype=_U)
+    return mixed((content[subsets] * weights).sum(1) + _U(salt)), np.diff(at)[subsets].sum(1) == 0, spare
+
+
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    """The slot in which each shingle's occurrences are counted."""
+    return (mixed(shingles) >> _U(64 - SLOT_BITS)).astype(np.int64)
+
+
+def signatures(shingles: np.ndarray, bands: Bands, frequent: np.ndarray | None = None) -> np.ndarray:
     """Hashes of parts of a sorted set; linked sets that differ have one in common.
 
-    Parts without any shingle are alike in texts that have nothing in common. A set leaves
-    such signatures out if they lie in no more groups than can be spared: then linked sets
-    still agree in a group where it has none.
+    ``frequent`` marks the slots whose shingles do not count. Parts without any shingle are
+    alike in texts that have nothing in common, so they make no signature. That loses no
+    link as long as one of the two sets has no more of them than can be spared: then the
+    sets agree in a part that holds something. A set with more of them has further
+    signatures, in which all shingles count, and empty parts too if there are many.
     """
+    rare = shingles if frequent is None else shingles[~frequent[_slots(shingles)]]
     found = []
     for band in bands.of(len(shingles)):
         differences = bands.differences(band)
         if not differences:
             continue  # only equal sets are linked
-        parts, subsets, spare = _subsets(differences)
-        edges = (np.arange(parts + 1, dtype=float) / parts * 2.0**64)[1:-1].astype(_U)
-        at = np.concatenate([[0], np.searchsorted(shingles, edges), [len(shingles)]])
-        sums = np.concatenate([np.zeros(1, _U), np.cumsum(mixed(shingles))])
-        content = mixed(sums[at[1:]] - sums[at[:-1]] + np.arange(parts, dtype=_U))
-        empty = np.diff(at)[subsets].sum(1) == 0
-        if spare and empty.reshape(-1, 3).any(1).sum() <= spare:
-            subsets = subsets[~empty]
-        found.append(mixed(content[subsets[:, 0]] + content[subsets[:, 1]] * _U(3) + _U(band)))
+        hashes, empty, spare = _parts(rare, differences, 2 * band)
+        found.append(hashes[~empty])
+        if empty.sum() > spare:
+            hashes, empty, spare = _parts(shingles, differences, 2 * band + 1)
+            found.append(hashes if empty.sum() > spare else hashes[~empty])
     return np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)
 
 
+def frequent_slots(docs: DataFrame, words: int) -> np.ndarray:
+    """Which slots hold shingles of at least about ``FREQUENT_SHARE`` of the texts, as packed bits.
+
+    Every text is counted. A task reports the slots that are frequent in its own texts,
+    which a slot that is frequent overall must be somewhere.
+    """
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, texts = np.zeros(1 << SLOT_BITS, np.int32), 0
+        for batch in batches:
+            slots = [_slots(shingles) for shingles in shingle_sets(batch["text"], words)]
+            counts += np.bincount(np.concatenate([*slots, np.empty(0, np.int64)]), minlength=len(counts)).astype(np.int32)
+            texts += len(batch)
+        often = np.flatnonzero(counts >= max(2, FREQUENT_SHARE / 2 * texts))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([-1, *often], pa.int32()), pa.array([texts, *counts[often]], pa.int64())], ["slot", "n"]
+        )
+
+    totals = docs.select("text").mapInArrow(counted, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    totals = stored(totals, "slot-counts")
+    texts = totals.where("slot = -1").agg(F.max("n")).first()[0] or 0
+    least = max(2.0, FREQUENT_SHARE * texts)
+    found = totals.where((F.col("slot") >= 0) & (F.col("n") >= least)).select("slot").toArrow()  # at most all slots
+    marked = np.zeros(1 << SLOT_BITS, bool)
+    marked[found["slot"].to_numpy()] = True
+    return np.packbits(marked)
+
+
 def set_hash(shingles: np.ndarray) -> int:
     return int(mixed(mixed(shingles).sum(keepdims=True) + _U(len(shingles))).view(np.int64)[0])
 
 
-def _signed_sets(docs: DataFrame, words: int, threshold: Fraction) -> DataFrame:
+def _signed_sets(docs: DataFrame, words: int, threshold: Fraction, frequent: np.ndarray) -> DataFrame:
     """Per text: a hash of its set, the set's size, and its signatures; columns besides ``text`` stay.
 
     Equal signatures within a batch meet here: only the first text keeps one, the
@@ -120,7 +164,7 @@ def _signed_sets(docs: DataFrame, words: int, threshold: Fraction) -> DataFrame:
     keys = [c for c in docs.columns if c != "text"]
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bands = Bands(threshold)
+        bands, left_out = Bands(threshold), np.unpackbits(frequent).astype(bool)
         for batch in batches:
             sizes, nodes, all_signatures, seen = [], [], [], set()
             for shingles in shingle_sets(batch["text"], words):
@@ -129,7 +173,7 @@ def _signed_sets(docs: DataFrame, words: int, threshold: Fraction) -> DataFrame:
                 seen.add(node)
                 sizes.append(len(shingles))
                 nodes.append(node)
-                all_signatures.append(signatures(shingles, bands) if new else np.empty(0, np.int64))
+                all_signatures.append(signatures(shingles, bands, left_out) if new else np.empty(0, np.int64))
             counts = np.array([len(s) for s in all_signatures], np.int64)
             flat = np.concatenate([*all_signatures, np.empty(0, np.int64)])
             owner = np.repeat(np.arange(len(nodes)), counts)
@@ -299,7 +343,7 @@ def _grouped(texts: DataFrame, words: int, share: Fraction) -> DataFrame:
     ``texts`` has ``doc_id`` and ``text``; other columns, all of them long, stay.
     """
     keys = [c for c in texts.columns if c != "text"]
-    signed = stored(_signed_sets(texts, words, share), "signed-sets")
+    signed = stored(_signed_sets(texts, words, share, frequent_slots(texts, words)), "signed-sets")
     texts = texts.select("doc_id", "text")
 
     first = F.min("node").over(Window.partitionBy("signature"))

@@ -61,6 +61,7 @@ def test_groups_equal_those_of_all_pairs(spark, words, share):
 
 def test_linked_sets_share_a_signature():
     random = np.random.default_rng(1)
+    masks = [random.random(1 << similar_texts.SLOT_BITS) < share for share in (0.1, 0.5, 0.9, 1)]
     for share in (Fraction("0.9"), Fraction("0.8")):
         bands = Bands(share)
         for _ in range(300):
@@ -70,6 +71,17 @@ def test_linked_sets_share_a_signature():
             assert len(b) >= share * len(a)
             if drop:
                 assert np.intersect1d(signatures(a, bands), signatures(b, bands)).size
+                frequent = masks[random.integers(0, len(masks))]
+                assert np.intersect1d(signatures(a, bands, frequent), signatures(b, bands, frequent)).size
+
+
+def test_frequent_shingles_are_found_in_all_texts(spark):
+    random = np.random.default_rng(5)  # made-up texts, every tenth with the same licence
+    texts = [" ".join(f"w{random.integers(0, 10**6)}" for _ in range(20)) for _ in range(200)]
+    rows = [(i, f"{t} free to use and share" if i % 10 == 0 else t) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, (-1, None)], "doc_id long, text string").repartition(3)
+    marked = np.flatnonzero(np.unpackbits(similar_texts.frequent_slots(docs, 5)))
+    assert len(marked) == 1
 
 
 def test_one_of_each_group_stays(spark):
