@@ -131,7 +131,7 @@ class MixtureFit:
     log_likelihood: float
 
 
-def _log_density_terms(
+def log_density_terms(
     feature_columns: Sequence[str], weights, means, covariances
 ) -> list[Column]:
     """Per component, log(weight) + log N(x | mean, covariance) as a column expression."""
@@ -157,7 +157,7 @@ def mixture_log_likelihood(
     df: DataFrame, feature_columns: Sequence[str], weights, means, covariances
 ) -> float:
     """Total natural-log likelihood of the rows under the mixture, in one aggregate pass."""
-    terms = _log_density_terms(feature_columns, weights, means, covariances)
+    terms = log_density_terms(feature_columns, weights, means, covariances)
     top = F.greatest(*terms) if len(terms) > 1 else terms[0]
     lse = top + F.log(sum((F.exp(t - top) for t in terms[1:]), F.exp(terms[0] - top)))
     return float(df.agg(F.sum(lse)).first()[0])

@@ -53,6 +53,13 @@ def linear(
     )
 
 
+def robust(label: str, features: str = "features", epsilon: float = 1.35) -> LinearRegression:
+    """Least squares for small errors, absolute errors beyond ``epsilon`` times a scale fitted along with them."""
+    return LinearRegression(
+        featuresCol=features, labelCol=label, loss="huber", epsilon=epsilon, solver="l-bfgs", maxIter=2000, tol=1e-13
+    )
+
+
 def decision_tree(label: str, features: str = "features", max_depth: int = 5, seed: int = 42, max_bins: int = 32) -> DecisionTreeRegressor:
     """One regression tree with variance impurity; leaves predict their mean label."""
     return DecisionTreeRegressor(

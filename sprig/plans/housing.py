@@ -240,6 +240,26 @@ def housing_regression_summary(spark: SparkSession, tables_dir: str) -> DataFram
     return regression_summary(tracts(spark, tables_dir))
 
 
+def robust_regression(rows: DataFrame, epsilon: float = 1.35) -> DataFrame:
+    """Home values by a model that odd records cannot distort, and how well each tract's value fits it.
+
+    Rows and imputation are those of :func:`regression_summary`. A tract has weight 1 while
+    its error is within ``epsilon`` times the fitted scale, and less the further it is off.
+    """
+    usable = rows.dropDuplicates().where(~is_missing(LABEL, FloatType()))
+    data = store.stored(assembler(IMPUTED).transform(impute_all(usable)).select("tract_id", "features", LABEL), "robust-rows")
+    model = fit_cached(R.robust(LABEL, epsilon=epsilon), data)
+    error, bound = F.abs(F.col(LABEL) - F.col("prediction")), F.lit(epsilon * model.scale)
+    return model.transform(data).select(
+        "tract_id", LABEL, "prediction", F.when(error <= bound, 1.0).otherwise(bound / error).alias("weight")
+    )
+
+
+def housing_robust_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which tracts' recorded values do not fit their features."""
+    return robust_regression(tracts(spark, tables_dir))
+
+
 def residuals_by_district(predictions: DataFrame) -> DataFrame:
     """Per district: labelled tracts, mean residual, RMSE and mean absolute residual.
 
