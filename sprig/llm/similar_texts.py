@@ -132,8 +132,8 @@ def frequent_slots(docs: DataFrame, words: int) -> np.ndarray:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, texts = np.zeros(1 << SLOT_BITS, np.int32), 0
         for batch in batches:
-            slots = [_slots(shingles) for shingles in shingle_sets(batch["text"], words)]
-            counts += np.bincount(np.concatenate([*slots, np.empty(0, np.int64)]), minlength=len(counts)).astype(np.int32)
+            for shingles in shingle_sets(batch["text"], words):
+                np.add.at(counts, _slots(shingles), 1)
             texts += len(batch)
         often = np.flatnonzero(counts >= max(2, FREQUENT_SHARE / 2 * texts))
         yield pa.RecordBatch.from_arrays(
@@ -164,7 +164,7 @@ def _signed_sets(docs: DataFrame, words: int, threshold: Fraction, frequent: np.
     keys = [c for c in docs.columns if c != "text"]
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bands, left_out = Bands(threshold), np.unpackbits(frequent).astype(bool)
+        bands, left_out = Bands(threshold), np.unpackbits(frequent).view(bool)
         for batch in batches:
             sizes, nodes, all_signatures, seen = [], [], [], set()
             for shingles in shingle_sets(batch["text"], words):
