@@ -128,18 +128,27 @@ class CharTagger:
             tags.append(step[rows, tags[-1]])
         return np.array(tags[::-1]).T
 
-    def _step(self, windows: np.ndarray, tags: np.ndarray) -> tuple[float, list[np.ndarray]]:
-        """Mean loss per window and its gradients."""
-        kinds, true = windows.T, tags.T
-        emissions, states, kept_ahead, kept_back = self._emissions(kinds)
-        steps, n, count = emissions.shape
+    def _paths(self, emissions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Log sums over all tag sequences: up to each tag, from each tag on, and in total."""
         ahead, back = np.empty_like(emissions), np.zeros_like(emissions)
         ahead[0] = emissions[0]
-        for t in range(1, steps):
+        for t in range(1, len(emissions)):
             ahead[t] = _log_sum(ahead[t - 1][:, :, None] + self.follows, 1) + emissions[t]
-        for t in range(steps - 2, -1, -1):
+        for t in range(len(emissions) - 2, -1, -1):
             back[t] = _log_sum(self.follows + (emissions[t + 1] + back[t + 1])[:, None], 2)
-        total = _log_sum(ahead[-1], 1)
+        return ahead, back, _log_sum(ahead[-1], 1)
+
+    def probabilities(self, windows: np.ndarray) -> np.ndarray:
+        """How likely each tag is at each character: window, character, tag."""
+        ahead, back, total = self._paths(self._emissions(windows.T)[0])
+        return np.exp(ahead + back - total[:, None]).transpose(1, 0, 2)
+
+    def _step(self, windows: np.ndarray, tags: np.ndarray) -> tuple[float, list[np.ndarray]]:
+        """Mean loss per window and its gradients."""
+        kinds, true = windows.T, tags.T
+        emissions, states, kept_ahead, kept_back = self._emissions(kinds)
+        _, n, count = emissions.shape
+        ahead, back, total = self._paths(emissions)
         slope = np.exp(ahead + back - total[:, None])
         right = np.eye(count, dtype=np.float32)[true]
         pairs = np.exp(

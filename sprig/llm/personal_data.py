@@ -2,8 +2,11 @@
 
 Patterns with checks find what stands by itself. They take the longest match, so two
 card numbers with a space between them look like one number that is too long, and both
-are missed. A character tagger, trained on what the patterns found, splits such runs;
-its spans are added where they pass the same checks and no pattern match lies.
+are missed. They also miss what is written in another way, such as a phone number
+without a plus sign. A character tagger, trained on what the patterns found and on the
+same numbers written otherwise, splits such runs and finds such numbers. Its spans are
+added where no pattern match lies, if they pass the check of their kind; those that do
+not have the usual form must also be likely by the tagger's own reckoning.
 
 All four kinds hold a digit or an at sign, so only the surroundings of those are
 tagged, in overlapping windows. Each character takes its tag from the window in which
@@ -41,6 +44,9 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _LOCAL_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _NUMERIC = re.compile(r"[0-9+][0-9 .()+-]*")
 _MARK = re.compile(r"[0-9@]+")
+_SEPARATED = re.compile(r"[0-9(+][0-9 .()/+-]*[0-9]")
+_COUNTRY = re.compile(r"\+[0-9]{1,3}[ (-]+")
+SURE = 0.9  # least probability of every tag of a span without the usual form
 
 Span = tuple[int, int, int]  # start, position in KINDS, end
 
@@ -61,6 +67,16 @@ def passes(kind: str, text: str) -> bool:
     return 12 <= len(digits) <= 19 and _luhn(digits) if kind == "card" else 9 <= len(digits) <= 15
 
 
+def plausible(kind: str, text: str) -> bool:
+    """Whether a text may be a card or phone number, whatever stands between its digits.
+
+    A phone number needs something between them, as bare digits may count anything.
+    """
+    if kind not in ("card", "phone") or not _SEPARATED.fullmatch(text):
+        return False
+    return passes(kind, text) and (kind == "card" or not text.isdigit())
+
+
 def pattern_spans(text: str) -> tuple[list[Span], list[Span]]:
     """Matches that pass their check, and those that do not; leftmost first for each kind."""
     good: list[Span] = []
@@ -120,9 +136,36 @@ def _tags(spans: list[Span], size: int) -> np.ndarray:
     return tags
 
 
-def training_windows(text: str, other: str, other_kind: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Windows of a text with their tags; in every second one, ``other`` follows the first span.
-
+def _rewritten(kind: int, value: str) -> str:
+    """A phone number without plus sign and country, or a card number in groups with dots between."""
+    if KINDS[kind] == "phone":
+        local = _COUNTRY.sub("", value)
+        groups = re.findall("[0-9]+", local)
+        if len(groups) < 2 or sum(map(len, groups)) < 9:
+            return value
+        return f"({groups[0]}) {'-'.join(groups[1:])}" if value[-1] in "02468" else "-".join(groups)
+    if KINDS[kind] == "card":
+        digits = re.sub("[^0-9]", "", value)
+        return ".".join(digits[i : i + 4] for i in range(0, len(digits), 4))
+    return value
+
+
+def _written_otherwise(part: str, spans: list[Span]) -> tuple[str, list[Span]]:
+    """A window's text with its phone and card numbers rewritten, and where its spans then lie."""
+    pieces, moved, end, size = [], [], 0, 0
+    for a, k, b in spans:
+        value = _rewritten(k, part[a:b])
+        size += a - end
+        pieces += [part[end:a], value]
+        moved.append((size, k, size + len(value)))
+        size, end = size + len(value), b
+    return "".join([*pieces, part[end:]]), moved
+
+
+def training_windows(text: str, other: str, other_kind: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """Windows of a text with their tags, and whether they are rewritten; in every second one, ``other`` follows the first span.
+
+    A window with phone or card numbers is preceded by one with these written in another way.
     Windows in which a match failed its check are left out: what they hold is not known.
     """
     good, failed = pattern_spans(text)
@@ -138,34 +181,39 @@ def training_windows(text: str, other: str, other_kind: int) -> Iterator[tuple[n
         if any(a < end and b > start and not (a >= start and b <= end) for a, _, b in flat):
             continue
         part = text[start:end]
+        if any(KINDS[k] in ("card", "phone") for _, k, _ in inside):
+            again, moved = _written_otherwise(part, inside)
+            yield _window_kinds(again), _tags(moved, max(len(again), WINDOW))[:WINDOW], True
         if inside and other and i % 2 == 0:
             cut = inside[0][2]
             added = (cut + 1, other_kind, cut + 1 + len(other))
             part = f"{part[:cut]} {other}{part[cut:]}"
             inside = [inside[0], added, *((a + len(other) + 1, k, b + len(other) + 1) for a, k, b in inside[1:])]
         size = max(len(part), WINDOW)
-        yield _window_kinds(part), _tags(inside, size)[:WINDOW]
+        yield _window_kinds(part), _tags(inside, size)[:WINDOW], False
 
 
 def train_tagger(texts: list[str], steps: int = 240, seed: int = 5) -> CharTagger:
     """Train the tagger on the pattern matches in ``texts``, up to ``MAX_TRAINING_WINDOWS`` windows.
 
-    A window is used as often as it takes to make about ``steps`` steps of 64 windows.
+    A window is used as often as it takes to make about ``steps`` steps of 64 windows;
+    the steps for rewritten windows come on top.
     """
     random = np.random.default_rng(seed)
     found = [(text[a:b], k) for text in texts for a, k, b in pattern_spans(text)[0] if b - a < WINDOW // 2]
-    windows, tags = [], []
+    windows, tags, rewritten = [], [], 0
     for text in texts:
         other, kind = found[random.integers(len(found))] if found else ("", 0)
-        for window, tag in training_windows(text, other, kind):
+        for window, tag, again in training_windows(text, other, kind):
             if tag.any() or len(windows) % 4 == 0:
                 windows.append(window)
                 tags.append(tag)
+                rewritten += again
         if len(windows) >= MAX_TRAINING_WINDOWS:
             break
     tagger = CharTagger.new(2 * len(KINDS) + 1)
     if windows:
-        tagger.fit(np.array(windows), np.array(tags), rounds=-(-64 * steps // len(windows)), seed=seed)
+        tagger.fit(np.array(windows), np.array(tags), rounds=-(-64 * steps // max(len(windows) - rewritten, 1)), seed=seed)
     return tagger
 
 
@@ -193,16 +241,36 @@ def personal_spans(texts: list[str], tagger: CharTagger) -> Iterator[tuple[list[
             if stretches[i] and stretches[i][-1][0] + len(stretches[i][-1][1]) == first:
                 first, part = stretches[i][-1][0], np.concatenate([stretches[i].pop()[1], part])
             stretches[i].append((first, part))
-    for text, base, joined in zip(texts, based, stretches):
-        added: list[Span] = []
+    added: list[list[Span]] = [[] for _ in texts]
+    unsure: list[tuple[int, Span]] = []
+    for i, (text, base, joined) in enumerate(zip(texts, based, stretches)):
         for first, tags in joined:
             for a, k, b in _read_spans(tags, first):
                 value = text[a:b]
                 free = all(b <= s[0] or a >= s[2] for s in base)
                 whole = not (text[a - 1 : a].isalnum() or text[b : b + 1].isalnum())
-                if free and whole and PATTERNS[KINDS[k]].fullmatch(value) and passes(KINDS[k], value):
-                    added.append((a, k, b))
-        yield base, added
+                if not (free and whole):
+                    continue
+                if PATTERNS[KINDS[k]].fullmatch(value) and passes(KINDS[k], value):
+                    added[i].append((a, k, b))
+                elif b - a <= WINDOW // 2 and plausible(KINDS[k], value):
+                    unsure.append((i, (a, k, b)))
+    for low in range(0, len(unsure), 1024):
+        part = unsure[low : low + 1024]
+        for (i, span), sure in zip(part, _likely([(texts[i], span) for i, span in part], tagger)):
+            if sure:
+                added[i].append(span)
+    yield from zip(based, added)
+
+
+def _likely(found: list[tuple[str, Span]], tagger: CharTagger) -> list[bool]:
+    """Whether the tagger, with each span in the middle of a window, is sure of all its tags."""
+    starts = [max(0, (a + b - WINDOW) // 2) for _, (a, _, b) in found]
+    chances = tagger.probabilities(np.array([_window_kinds(text, start) for (text, _), start in zip(found, starts)]))
+    return [
+        bool(chance[np.arange(a - start, b - start), _tags([(0, k, b - a)], b - a)].min() >= SURE)
+        for (_, (a, k, b)), start, chance in zip(found, starts, chances)
+    ]
 
 
 _SPAN = "array<struct<kind:string,start:long,end:long,added:boolean>>"

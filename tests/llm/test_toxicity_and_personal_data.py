@@ -10,7 +10,7 @@ import re
 import numpy as np
 
 from sprig.llm.personal_data import (
-    KINDS, PATTERNS, find_personal_data, mask_personal_data, passes, pattern_spans, train_tagger,
+    KINDS, PATTERNS, find_personal_data, mask_personal_data, passes, pattern_spans, personal_spans, train_tagger,
 )
 from sprig.llm.toxicity import fit_terms, score_toxicity, term_slots, train_toxicity
 
@@ -108,6 +108,26 @@ def test_tagger_splits_what_patterns_take_as_one(spark):
     assert any(s.added for spans in found.values() for s in spans)
 
 
+def test_tagger_finds_numbers_written_in_other_ways(spark):
+    tagger = train_tagger(_samples(np.random.default_rng(1), 600))
+    random = np.random.default_rng(11)
+    written = {"phone": ["({}) 555-{}", "{}-555-{}"], "card": ["4111.1111.1111.1111", "5500.0055.5555.5559"]}
+    texts, places = [], []
+    for i in range(120):
+        kind = "phone" if i % 3 else "card"
+        value = str(random.choice(written[kind])).format(random.integers(200, 999), random.integers(1000, 9999))
+        before = " ".join(_sentence(random, 8)) + " "
+        texts.append(f"{before}{value} {' '.join(_sentence(random, 8))}")
+        places.append((len(before), KINDS.index(kind), len(before) + len(value)))
+    found = list(personal_spans(texts, tagger))
+    assert not any(base for base, _ in found)
+    assert np.mean([added == [place] for (_, added), place in zip(found, places)]) >= 0.8
+    # Made-up numbers that are no personal data: amounts, dates, versions and bare digits.
+    others = ["12.50", "2024-01-15", "1 000 000", "3.14.15", "5550109999", "1234.5678.9012.3456", "10-12"]
+    plain = [" ".join([*_sentence(random, 8), str(random.choice(others)), *_sentence(random, 8)]) for _ in range(120)]
+    assert sum(bool(added) for _, added in personal_spans(plain, tagger)) == 0
+
+
 def test_personal_data_of_odd_rows(spark):
     tagger = train_tagger(_samples(np.random.default_rng(1), 100), steps=4)
     rows = [(1, "to 4111111111111111 toder", "x"), (2, None, "x"), (3, "", "x"), (4, "balan toder 12", "x")]
