@@ -9,11 +9,15 @@ as a whole, and a hash of those parts is a signature that both have:
    parts and the subsets of parts to hash, is fixed (see :func:`signatures`);
 2. shingles that very many texts have, such as those of a licence, are left out of the
    parts: linked sets still differ in no more shingles, and unlike ones rarely meet;
-3. texts that share a signature are candidates; candidates form clusters;
-4. chance meetings can tie unlike texts into a large cluster; such clusters are
-   taken apart by short bit maps, whose distance never exceeds that of the sets;
-5. within a cluster, sets are compared exactly, in blocks of bounded size;
-6. links between texts give the final groups.
+3. linked sets share many signatures, unlike ones at most a few by chance. So each set
+   can do without some of its signatures, and those that most texts have are dropped
+   (see :func:`_candidates`); otherwise chance would tie more and more texts of a
+   growing corpus together;
+4. texts that still share a signature are candidates; candidates form clusters;
+5. large clusters are taken apart by short bit maps, whose distance never exceeds that
+   of the sets;
+6. within a cluster, sets are compared exactly, in blocks of bounded size;
+7. links between texts give the final groups.
 
 Equal sets count as one from the start, however many copies there are.
 """
@@ -40,6 +44,7 @@ BLOCK_MAPS = 8_000
 BROADCAST_ROWS = 1_000_000
 SLOT_BITS = 22
 FREQUENT_SHARE = 0.0003
+KINDS = 4
 _SMALL = 6
 _U = np.uint64
 
@@ -99,27 +104,41 @@ def _slots(shingles: np.ndarray) -> np.ndarray:
     return (mixed(shingles) >> _U(64 - SLOT_BITS)).astype(np.int64)
 
 
-def signatures(shingles: np.ndarray, bands: Bands, frequent: np.ndarray | None = None) -> np.ndarray:
-    """Hashes of parts of a sorted set; linked sets that differ have one in common.
+def spared_signatures(
+    shingles: np.ndarray, bands: Bands, frequent: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of parts of a sorted set, and how many can be dropped of each kind.
 
     ``frequent`` marks the slots whose shingles do not count. Parts without any shingle are
     alike in texts that have nothing in common, so they make no signature. That loses no
     link as long as one of the two sets has no more of them than can be spared: then the
     sets agree in a part that holds something. A set with more of them has further
     signatures, in which all shingles count, and empty parts too if there are many.
+
+    The last two bits of a signature are its kind: by band, and by which shingles count.
+    Linked sets that differ share more signatures of some kind than either can drop.
     """
     rare = shingles if frequent is None else shingles[~frequent[_slots(shingles)]]
-    found = []
+    found, spared = [np.empty(0, _U)], np.zeros(KINDS, np.int32)
+
+    def add(counted: np.ndarray, differences: int, salt: int, with_empty: bool) -> bool:
+        hashes, empty, spare = _parts(counted, differences, salt)
+        many = int(empty.sum()) > spare
+        kept = hashes if many and with_empty else hashes[~empty]
+        found.append(kept & ~_U(KINDS - 1) | _U(salt % KINDS))
+        spared[salt % KINDS] = max(0, spare - int(empty.sum()))
+        return many
+
     for band in bands.of(len(shingles)):
         differences = bands.differences(band)
-        if not differences:
-            continue  # only equal sets are linked
-        hashes, empty, spare = _parts(rare, differences, 2 * band)
-        found.append(hashes[~empty])
-        if empty.sum() > spare:
-            hashes, empty, spare = _parts(shingles, differences, 2 * band + 1)
-            found.append(hashes if empty.sum() > spare else hashes[~empty])
-    return np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)
+        if differences and add(rare, differences, 2 * band, False):  # without differences, only equal sets are linked
+            add(shingles, differences, 2 * band + 1, True)
+    return np.concatenate(found).view(np.int64), spared
+
+
+def signatures(shingles: np.ndarray, bands: Bands, frequent: np.ndarray | None = None) -> np.ndarray:
+    """The hashes of :func:`spared_signatures`; linked sets that differ have one in common."""
+    return spared_signatures(shingles, bands, frequent)[0]
 
 
 def frequent_slots(docs: DataFrame, words: int) -> np.ndarray:
@@ -155,48 +174,61 @@ def set_hash(shingles: np.ndarray) -> int:
 
 
 def _signed_sets(docs: DataFrame, words: int, threshold: Fraction, frequent: np.ndarray) -> DataFrame:
-    """Per text: a hash of its set, the set's size, and its signatures; columns besides ``text`` stay.
+    """Per text: a hash of its set, the set's size, its signatures and how many it can spare of each kind.
 
-    Equal signatures within a batch meet here: only the first text keeps one, the
-    others name that text as a partner. So a group of any size sends few rows on.
+    Columns besides ``text`` stay. Of equal sets within a batch, only the first has signatures.
     """
 
     keys = [c for c in docs.columns if c != "text"]
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands, left_out = Bands(threshold), np.unpackbits(frequent).view(bool)
+        nothing = np.empty(0, np.int64), np.zeros(KINDS, np.int32)
         for batch in batches:
-            sizes, nodes, all_signatures, seen = [], [], [], set()
+            sizes, nodes, found, seen = [], [], [], set()
             for shingles in shingle_sets(batch["text"], words):
                 node = set_hash(shingles)
                 new = len(shingles) > 0 and node not in seen
                 seen.add(node)
                 sizes.append(len(shingles))
                 nodes.append(node)
-                all_signatures.append(signatures(shingles, bands, left_out) if new else np.empty(0, np.int64))
-            counts = np.array([len(s) for s in all_signatures], np.int64)
-            flat = np.concatenate([*all_signatures, np.empty(0, np.int64)])
-            owner = np.repeat(np.arange(len(nodes)), counts)
-            _, first, group = np.unique(flat, return_index=True, return_inverse=True)
-            kept = np.zeros(len(flat), bool)
-            kept[first] = True
-            ids = np.array(nodes, np.int64)
-            met = np.unique(np.stack([owner, owner[first][group]])[:, ~kept], axis=1) if len(flat) else np.empty((2, 0), int)
-
-            def lists(of: np.ndarray, values: np.ndarray) -> pa.Array:
-                ends = np.concatenate([[0], np.cumsum(np.bincount(of, minlength=len(ids)))])
-                return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int64()))
+                found.append(spared_signatures(shingles, bands, left_out) if new else nothing)
 
-            yield pa.RecordBatch.from_arrays(
-                [*(batch[k] for k in keys), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                 lists(owner[kept], flat[kept]), lists(met[0], ids[met[1]])],
-                [*keys, "n_shingles", "node", "signatures", "partners"],
-            )
+            def lists(values: list[np.ndarray]) -> pa.Array:
+                ends = pa.array(np.cumsum([0, *map(len, values)]), pa.int32())
+                return pa.ListArray.from_arrays(ends, pa.array(np.concatenate([values[0][:0], *values])))
+
+            if nodes:
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch[k] for k in keys), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+                     lists([s for s, _ in found]), lists([n for _, n in found])],
+                    [*keys, "n_shingles", "node", "signatures", "spared"],
+                )
 
-    found = "n_shingles long, node long, signatures array<long>, partners array<long>"
+    found = "n_shingles long, node long, signatures array<long>, spared array<int>"
     return docs.mapInArrow(signed, ", ".join([*(f"{k} long" for k in keys), found]))
 
 
+def _candidates(signed: DataFrame) -> DataFrame:
+    """Edges ``a``, ``b`` that tie sets together which may be linked.
+
+    Signatures are ordered by how many sets have them, and each set drops as many of its
+    most common ones as it can spare. Of the signatures that two linked sets share, the
+    rarest comes before more shared ones than either set drops, so both keep it. Sets
+    without near copies share too few signatures, by chance, to keep one.
+    """
+    alike = Window.partitionBy("signature")
+    rows = signed.select(F.explode("signatures").alias("signature"), "node")
+    once = rows.withColumn("before", F.lag("node").over(alike.orderBy("node"))).where("before is null or before != node")
+    shared = once.select("signature", "node", F.count("*").over(alike).alias("sets")).where("sets > 1")
+    spared = signed.where(F.size("signatures") > 0).select("node", "spared").distinct()
+    kind = F.col("signature").bitwiseAND(KINDS - 1).cast("int")
+    commonest = Window.partitionBy("node", "kind").orderBy(F.desc("sets"), "signature")
+    placed = shared.join(spared, "node").withColumn("kind", kind).withColumn("place", F.row_number().over(commonest))
+    kept = placed.where(F.col("place") > F.get("spared", "kind")).select("signature", "node")
+    return kept.select(F.col("node").alias("a"), F.min("node").over(alike).alias("b")).where("a != b")
+
+
 def linked_roots(nodes: np.ndarray, sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:
     """For each set the smallest node that links within these sets lead to."""
     sizes = np.array([len(s) for s in sets])
@@ -346,13 +378,7 @@ def _grouped(texts: DataFrame, words: int, share: Fraction) -> DataFrame:
     signed = stored(_signed_sets(texts, words, share, frequent_slots(texts, words)), "signed-sets")
     texts = texts.select("doc_id", "text")
 
-    first = F.min("node").over(Window.partitionBy("signature"))
-    across = signed.select(F.explode("signatures").alias("signature"), "node").select(
-        F.col("node").alias("a"), first.alias("b")
-    )
-    within = signed.select(F.col("node").alias("a"), F.explode("partners").alias("b"))
-    clusters = connected_components(across.where("a != b").union(within))
-
+    clusters = connected_components(_candidates(signed))
     examples = signed.where("n_shingles > 0").groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     members = _sized(clusters, examples)
     large = F.col("size") > BLOCK_SHINGLES

@@ -121,3 +121,38 @@ def test_maps_differ_in_no_more_bits_than_sets_in_shingles():
         a, b = (np.unique(random.integers(0, 300, 150, dtype=np.uint64)) for _ in range(2))
         bits = int(np.bitwise_count(parity_map(a, 256) ^ parity_map(b, 256)).sum())
         assert bits <= len(np.setxor1d(a, b))
+
+
+def test_chance_meetings_tie_no_clusters(spark):
+    random = np.random.default_rng(8)  # made-up texts; each shares a few phrases with others, one has a near copy
+    phrases = [" ".join(f"p{i}w{j}" for j in range(5)) for i in range(60)]
+    texts = []
+    for i in range(240):
+        own = [f"t{i}w{j}" for j in range(150)]
+        for at in (20, 60, 100):
+            own[at : at + 5] = phrases[random.integers(len(phrases))].split()
+        texts.append(" ".join(own))
+    rows = [*enumerate(texts), (900, texts[7] + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    nothing = np.zeros((1 << similar_texts.SLOT_BITS) // 8, np.uint8)
+    signed = similar_texts._signed_sets(docs, 5, Fraction("0.8"), nothing).cache()
+    nodes = {r.doc_id: r.node for r in signed.collect()}
+    edges = {frozenset((r.a, r.b)) for r in similar_texts._candidates(signed).collect()}
+    assert edges == {frozenset((nodes[7], nodes[900]))}
+    signed.unpersist()
+
+
+def test_linked_sets_share_more_signatures_than_they_drop():
+    random = np.random.default_rng(2)
+    masks = [random.random(1 << similar_texts.SLOT_BITS) < share for share in (0, 0.1, 0.5, 0.9, 1)]
+    for share in (Fraction("0.9"), Fraction("0.8")):
+        bands = Bands(share)
+        for _ in range(300):
+            a = np.unique(random.integers(0, 2**63, random.integers(5, 400), dtype=np.uint64))
+            drop = random.integers(0, int((1 - share) * len(a)) + 1)
+            b = np.sort(random.permutation(a)[drop:])
+            if drop:
+                frequent = masks[random.integers(0, len(masks))]
+                (of_a, spared_a), (of_b, spared_b) = (similar_texts.spared_signatures(s, bands, frequent) for s in (a, b))
+                common = np.bincount(np.intersect1d(of_a, of_b) & (similar_texts.KINDS - 1), minlength=similar_texts.KINDS)
+                assert (common > np.maximum(spared_a, spared_b)).any()
