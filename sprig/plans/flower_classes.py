@@ -18,7 +18,9 @@ LEAST_NEAR_SHARE = 0.005
 def _near_pairs(points: DataFrame, near: float) -> DataFrame:
     """Points closer than ``near``, themselves included: ``a``, ``b`` and the specimens at ``b``.
 
-    Points are joined by grid cells as wide as ``near``, each with the cells around it.
+    Points are joined by grid cells as wide as ``near``, each with the cells around it. The
+    side with the cells around has 81 rows a point, far more than its estimated size, so it
+    must not be gathered in one place: both sides are sorted by cell and merged.
     """
     def cell(*steps: int) -> Column:
         return F.array(*[(F.floor(F.col(c) / near) + step).cast("int") for c, step in zip(FEATURES, steps)])
@@ -27,7 +29,7 @@ def _near_pairs(points: DataFrame, near: float) -> DataFrame:
     left = points.select(F.col("point").alias("a"), F.array(*FEATURES).alias("x"), F.explode(F.array(*[cell(*s) for s in around])).alias("cell"))
     right = points.select(F.col("point").alias("b"), "n", F.array(*FEATURES).alias("y"), cell(0, 0, 0, 0).alias("cell"))
     distance = sum((F.get("x", i) - F.get("y", i)) ** 2 for i in range(len(FEATURES)))
-    return left.join(right, "cell").where(distance < near**2).select("a", "b", "n")
+    return left.hint("merge").join(right, "cell").where(distance < near**2).select("a", "b", "n")
 
 
 def density_clusters(
@@ -48,11 +50,15 @@ def density_clusters(
     dense = pairs.groupBy(F.col("a").alias("point")).agg(F.sum("n").alias("around")).where(
         (F.col("around") >= least) & (F.col("around") >= least_share * total)
     ).select("point")
-    dense = stored(dense, "dense-points")
-    to_dense = pairs.join(dense.withColumnRenamed("point", "b"), "b")
-    edges = to_dense.join(dense.withColumnRenamed("point", "a"), "a").select("a", "b")
-    roots = connected_components(edges).withColumnRenamed("node", "point")
-    members = dense.join(roots, "point", "left").withColumn("root", F.coalesce("root", "point")).join(points.select("point", "n"), "point")
+    # All points of a cell half as wide are near each other, so one of them stands for its dense ones.
+    half = near / 2 * (1 - 1e-9)
+    within = Window.partitionBy(*[F.floor(F.col(c) / half) for c in FEATURES])
+    dense = stored(dense.join(points, "point").select("point", "n", F.min("point").over(within).alias("head")), "dense-points")
+    to_dense = pairs.select("a", "b").join(dense.select(F.col("point").alias("b"), F.col("head").alias("head_b")), "b")
+    ends = to_dense.join(dense.select(F.col("point").alias("a"), F.col("head").alias("head_a")), "a")
+    edges = ends.select(F.col("head_a").alias("a"), F.col("head_b").alias("b")).distinct()
+    roots = connected_components(edges).withColumnRenamed("node", "head")
+    members = dense.join(roots, "head", "left").withColumn("root", F.coalesce("root", "head"))
     sizes = members.groupBy("root").agg(F.sum("n").alias("n"), F.min("point").alias("first"))
     # Each cluster needs its share of all specimens near one of them, so there are few.
     numbered = sizes.select("root", (F.row_number().over(Window.orderBy(F.desc("n"), "first")) - 1).alias("cluster"))

@@ -106,3 +106,11 @@ def test_robust_fit_is_a_minimum_and_ignores_how_far_off_odd_values_are(spark, f
     np.testing.assert_allclose((x * slope[:, None]).mean(0) / np.abs(x).mean(0), 0, atol=2e-4)
     assert np.mean(np.where(np.abs(z) <= 1.35, z**2, 1.35**2)) == pytest.approx(1, abs=1e-3)
     np.testing.assert_allclose(got.weight, np.minimum(1, 1.35 / np.abs(z)), rtol=1e-6)
+
+
+def test_cells_around_each_point_are_not_gathered_in_one_place(spark):
+    rows = [(i, 1, 5.0 + i / 10, 3.0, 1.5, 0.2) for i in range(9)]  # made-up measurements
+    points = spark.createDataFrame(rows, ["point", "n", *flower_classes.FEATURES])
+    pairs = flower_classes._near_pairs(points, 0.45)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert {(r.a, r.b) for r in pairs.collect()} == {(a, b) for a in range(9) for b in range(9) if abs(a - b) <= 4}
