@@ -176,14 +176,14 @@ def set_hash(shingles: np.ndarray) -> int:
 def _signed_sets(docs: DataFrame, words: int, threshold: Fraction, frequent: np.ndarray) -> DataFrame:
     """Per text: a hash of its set, the set's size, its signatures and how many it can spare of each kind.
 
-    Columns besides ``text`` stay. Of equal sets within a batch, only the first has signatures.
+    Columns besides ``text`` stay. Of equal sets within a batch, only the first has both.
     """
 
     keys = [c for c in docs.columns if c != "text"]
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands, left_out = Bands(threshold), np.unpackbits(frequent).view(bool)
-        nothing = np.empty(0, np.int64), np.zeros(KINDS, np.int32)
+        nothing = np.empty(0, np.int64), np.empty(0, np.int32)
         for batch in batches:
             sizes, nodes, found, seen = [], [], [], set()
             for shingles in shingle_sets(batch["text"], words):
@@ -209,19 +209,20 @@ def _signed_sets(docs: DataFrame, words: int, threshold: Fraction, frequent: np.
     return docs.mapInArrow(signed, ", ".join([*(f"{k} long" for k in keys), found]))
 
 
-def _candidates(signed: DataFrame) -> DataFrame:
+def _candidates(signed: DataFrame, sets: DataFrame) -> DataFrame:
     """Edges ``a``, ``b`` that tie sets together which may be linked.
 
     Signatures are ordered by how many sets have them, and each set drops as many of its
     most common ones as it can spare. Of the signatures that two linked sets share, the
     rarest comes before more shared ones than either set drops, so both keep it. Sets
-    without near copies share too few signatures, by chance, to keep one.
+    without near copies share too few signatures, by chance, to keep one. ``sets`` are the
+    same sets; their signatures are not read.
     """
     alike = Window.partitionBy("signature")
     rows = signed.select(F.explode("signatures").alias("signature"), "node")
     once = rows.withColumn("before", F.lag("node").over(alike.orderBy("node"))).where("before is null or before != node")
     shared = once.select("signature", "node", F.count("*").over(alike).alias("sets")).where("sets > 1")
-    spared = signed.where(F.size("signatures") > 0).select("node", "spared").distinct()
+    spared = sets.where(F.size("spared") > 0).select("node", "spared").distinct()
     kind = F.col("signature").bitwiseAND(KINDS - 1).cast("int")
     commonest = Window.partitionBy("node", "kind").orderBy(F.desc("sets"), "signature")
     placed = shared.join(spared, "node").withColumn("kind", kind).withColumn("place", F.row_number().over(commonest))
@@ -375,10 +376,11 @@ def _grouped(texts: DataFrame, words: int, share: Fraction) -> DataFrame:
     ``texts`` has ``doc_id`` and ``text``; other columns, all of them long, stay.
     """
     keys = [c for c in texts.columns if c != "text"]
-    signed = stored(_signed_sets(texts, words, share, frequent_slots(texts, words)), "signed-sets")
+    with_signatures = _signed_sets(texts, words, share, frequent_slots(texts, words))
+    signed = stored(with_signatures.drop("signatures"), "signed-sets")  # signatures take more room than the texts
     texts = texts.select("doc_id", "text")
 
-    clusters = connected_components(_candidates(signed))
+    clusters = connected_components(_candidates(with_signatures, signed))
     examples = signed.where("n_shingles > 0").groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     members = _sized(clusters, examples)
     large = F.col("size") > BLOCK_SHINGLES

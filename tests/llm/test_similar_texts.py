@@ -137,7 +137,7 @@ def test_chance_meetings_tie_no_clusters(spark):
     nothing = np.zeros((1 << similar_texts.SLOT_BITS) // 8, np.uint8)
     signed = similar_texts._signed_sets(docs, 5, Fraction("0.8"), nothing).cache()
     nodes = {r.doc_id: r.node for r in signed.collect()}
-    edges = {frozenset((r.a, r.b)) for r in similar_texts._candidates(signed).collect()}
+    edges = {frozenset((r.a, r.b)) for r in similar_texts._candidates(signed, signed).collect()}
     assert edges == {frozenset((nodes[7], nodes[900]))}
     signed.unpersist()
 
