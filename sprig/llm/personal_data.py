@@ -19,12 +19,12 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprig.llm.char_tagger import CharTagger, character_kinds
+from sprig.llm.shingles import in_parts
 from sprig.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -33,6 +33,8 @@ STRIDE = 48
 AROUND = 24
 MAX_TRAINING_TEXTS = 6_000
 MAX_TRAINING_WINDOWS = 3_000
+TEXTS_AT_ONCE = 500
+WINDOWS_AT_ONCE = 256  # the tagger needs about 0.1 MB for each
 _LOCAL = r"[A-Za-z0-9._%+-]"
 PATTERNS = {
     "email": re.compile(_LOCAL + r"+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
@@ -234,9 +236,9 @@ def personal_spans(texts: list[str], tagger: CharTagger) -> Iterator[tuple[list[
             places.append((i, *window))
             kinds.append(_window_kinds(text, window[0]))
     stretches: list[list[tuple[int, np.ndarray]]] = [[] for _ in texts]
-    for low in range(0, len(kinds), 1024):
-        tags = tagger.decode(np.array(kinds[low : low + 1024]))
-        for (i, start, first, last), row in zip(places[low : low + 1024], tags):
+    for low in range(0, len(kinds), WINDOWS_AT_ONCE):
+        tags = tagger.decode(np.array(kinds[low : low + WINDOWS_AT_ONCE]))
+        for (i, start, first, last), row in zip(places[low : low + WINDOWS_AT_ONCE], tags):
             part = row[first - start : last - start]
             if stretches[i] and stretches[i][-1][0] + len(stretches[i][-1][1]) == first:
                 first, part = stretches[i][-1][0], np.concatenate([stretches[i].pop()[1], part])
@@ -255,8 +257,8 @@ def personal_spans(texts: list[str], tagger: CharTagger) -> Iterator[tuple[list[
                     added[i].append((a, k, b))
                 elif b - a <= WINDOW // 2 and plausible(KINDS[k], value):
                     unsure.append((i, (a, k, b)))
-    for low in range(0, len(unsure), 1024):
-        part = unsure[low : low + 1024]
+    for low in range(0, len(unsure), WINDOWS_AT_ONCE):
+        part = unsure[low : low + WINDOWS_AT_ONCE]
         for (i, span), sure in zip(part, _likely([(texts[i], span) for i, span in part], tagger)):
             if sure:
                 added[i].append(span)
@@ -288,8 +290,7 @@ def find_personal_data(docs: DataFrame, tagger: CharTagger, id_column: str = "do
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low in range(0, len(batch), 500):
-                part = batch.slice(low, 500)
+            for part in in_parts(batch, TEXTS_AT_ONCE):
                 texts = [t or "" for t in part["text"].to_pylist()]
                 rows = [
                     [
@@ -305,14 +306,17 @@ def find_personal_data(docs: DataFrame, tagger: CharTagger, id_column: str = "do
 
 
 def mask_personal_data(docs: DataFrame, tagger: CharTagger, text_column: str = "text") -> DataFrame:
-    """Replace all personal data by its kind in brackets, such as ``[email]``; null texts stay null."""
+    """Replace all personal data by its kind in brackets, such as ``[email]``; null texts stay null.
 
-    @F.pandas_udf("string")
-    def masked(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    A batch's texts are read and handed on some at a time, so no task holds all of them twice.
+    """
+
+    @F.arrow_udf("string")
+    def masked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            results = []
-            for low in range(0, len(batch), 500):
-                texts = [t if t is not None else "" for t in batch[low : low + 500]]
+            for low in range(0, len(batch), TEXTS_AT_ONCE):
+                given = batch.slice(low, TEXTS_AT_ONCE).to_pylist()
+                texts, results = [t or "" for t in given], []
                 for text, (base, added) in zip(texts, personal_spans(texts, tagger)):
                     parts, end = [], 0
                     for a, k, b in sorted([*base, *added]):
@@ -320,7 +324,7 @@ def mask_personal_data(docs: DataFrame, tagger: CharTagger, text_column: str = "
                             parts += [text[end:a], f"[{KINDS[k]}]"]
                         end = max(end, b)
                     results.append("".join([*parts, text[end:]]))
-            yield pd.Series([r if t is not None else None for r, t in zip(results, batch)], dtype=object)
+                yield pa.array([r if t is not None else None for r, t in zip(results, given)], pa.string())
 
     return docs.withColumn(text_column, masked(F.col(text_column)))
 

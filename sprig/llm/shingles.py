@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 1 << 20
+SHINGLE_CHUNK_BYTES = 1 << 18  # shingling needs about 50 times this much memory
+PART_ROWS = 500
 _U = np.uint64
 _BYTE = np.random.default_rng(61).integers(1, 2**63, 256, dtype=_U) * _U(2) + _U(1)
 _BYTE[65:91] = _BYTE[97:123]  # A-Z count as a-z
@@ -27,16 +29,26 @@ def _place_weights(longest: int) -> np.ndarray:
     return mixed(np.arange(1, longest + 1, dtype=_U)) | _U(1)
 
 
-def text_bytes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def in_parts(batch: pa.RecordBatch, rows: int = PART_ROWS) -> Iterator[pa.RecordBatch]:
+    """The batch, some rows at a time.
+
+    What is made of a text can be larger than the text. A task that hands it on part by
+    part never holds it for the whole batch, nor does the executor that receives it.
+    """
+    for low in range(0, len(batch), rows):
+        yield batch.slice(low, rows)
+
+
+def text_bytes(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Texts as UTF-8 bytes, some at a time: first position, bytes, and where each text starts and ends.
 
-    Null texts are empty. A chunk holds about ``CHUNK_BYTES``, more only for one long text.
+    Null texts are empty. A chunk holds about ``chunk_bytes``, more only for one long text.
     """
     first, parts, size = 0, [], 0
     for i, text in enumerate(texts):
         parts.append(text.as_buffer() if text.is_valid else b"")
         size += len(parts[-1])
-        if size >= CHUNK_BYTES or i == len(texts) - 1:
+        if size >= chunk_bytes or i == len(texts) - 1:
             data = np.frombuffer(b"".join(parts), np.uint8)
             yield first, data, np.cumsum([0, *map(len, parts)])
             first, parts, size = i + 1, [], 0
@@ -70,7 +82,7 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     A text with fewer words has one shingle of all of them, an empty one has none.
     """
     factors = mixed(np.arange(1, words + 1, dtype=_U)) | _U(1)
-    for _, data, edges in text_bytes(texts):
+    for _, data, edges in text_bytes(texts, SHINGLE_CHUNK_BYTES):
         hashes, before = word_hashes(data, edges)
         whole = np.zeros(max(len(hashes) - words + 1, 0), _U)
         for j in range(words):

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from sprig.llm.columns import free_name
 from sprig.operators.components import connected_components
-from sprig.llm.shingles import mixed, shingle_sets
+from sprig.llm.shingles import in_parts, mixed, shingle_sets
 from sprig.sources.tables import read_table, stored
 
 BLOCK_SHINGLES = 200_000
@@ -184,23 +184,24 @@ def _signed_sets(docs: DataFrame, words: int, threshold: Fraction, frequent: np.
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands, left_out = Bands(threshold), np.unpackbits(frequent).view(bool)
         nothing = np.empty(0, np.int64), np.empty(0, np.int32)
+
+        def lists(values: list[np.ndarray]) -> pa.Array:
+            ends = pa.array(np.cumsum([0, *map(len, values)]), pa.int32())
+            return pa.ListArray.from_arrays(ends, pa.array(np.concatenate([values[0][:0], *values])))
+
         for batch in batches:
-            sizes, nodes, found, seen = [], [], [], set()
-            for shingles in shingle_sets(batch["text"], words):
-                node = set_hash(shingles)
-                new = len(shingles) > 0 and node not in seen
-                seen.add(node)
-                sizes.append(len(shingles))
-                nodes.append(node)
-                found.append(spared_signatures(shingles, bands, left_out) if new else nothing)
-
-            def lists(values: list[np.ndarray]) -> pa.Array:
-                ends = pa.array(np.cumsum([0, *map(len, values)]), pa.int32())
-                return pa.ListArray.from_arrays(ends, pa.array(np.concatenate([values[0][:0], *values])))
-
-            if nodes:
+            seen = set()
+            for part in in_parts(batch):
+                sizes, nodes, found = [], [], []
+                for shingles in shingle_sets(part["text"], words):
+                    node = set_hash(shingles)
+                    new = len(shingles) > 0 and node not in seen
+                    seen.add(node)
+                    sizes.append(len(shingles))
+                    nodes.append(node)
+                    found.append(spared_signatures(shingles, bands, left_out) if new else nothing)
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch[k] for k in keys), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+                    [*(part[k] for k in keys), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
                      lists([s for s, _ in found]), lists([n for _, n in found])],
                     [*keys, "n_shingles", "node", "signatures", "spared"],
                 )
@@ -292,7 +293,7 @@ def _split_clusters(docs: DataFrame, members: DataFrame, words: int, threshold:
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = Bands(threshold)
-        for batch in batches:
+        for batch in (part for whole in batches for part in in_parts(whole)):
             rows = []
             keys = zip(*(batch[c].to_pylist() for c in ("cluster", "blocks", "node")))
             for (cluster, blocks, node), shingles in zip(keys, shingle_sets(batch["text"], words)):
@@ -334,7 +335,7 @@ def _links(docs: DataFrame, members: DataFrame, words: int, threshold: Fraction)
     schema = "node long, cluster long, blocks int, shingles array<long>"
 
     def reshingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in in_parts(whole)):
             sets = list(shingle_sets(batch["text"], words))
             same = np.array([set_hash(s) == n for s, n in zip(sets, batch["node"].to_pylist())], bool)
             batch = batch.filter(pa.array(same))  # another text of a repeated id is not this member

@@ -6,6 +6,7 @@ All texts, names and numbers here are made up for the tests.
 from __future__ import annotations
 
 import re
+import tracemalloc
 
 import numpy as np
 
@@ -139,3 +140,14 @@ def test_personal_data_of_odd_rows(spark):
     masked = {r.doc_id: r.text for r in mask_personal_data(docs, tagger).collect()}
     assert masked == {1: "to [card] toder", 2: None, 3: "", 4: "balan toder 12", 5: "to [email] now"}
     assert find_personal_data(docs.limit(0), tagger).count() == 0
+
+
+def test_a_text_full_of_numbers_needs_little_memory():
+    tagger = train_tagger([], steps=1)
+    text = "made-up number 12 34 in a long table\n" * 2000
+    tracemalloc.start()
+    try:
+        assert len(list(personal_spans([text], tagger))) == 1
+        assert tracemalloc.get_traced_memory()[1] < 60 << 20
+    finally:
+        tracemalloc.stop()
